@@ -42,7 +42,7 @@ def supplier_number(c: str | Column) -> Column:
     """The number in a raw id such as ' sup-0042 ', or null when the id has another shape."""
     trimmed = F.trim(_col(c))
     digits = F.regexp_extract(trimmed, _SUPPLIER_ID, 1)
-    return F.when(trimmed.rlike(_SUPPLIER_ID), digits.try_cast("decimal(38,0)").cast("bigint"))
+    return F.when(trimmed.rlike(_SUPPLIER_ID), digits.try_cast("bigint"))
 
 
 def canonical_supplier_id(number: Column, prefix: str = "SUP-", width: int = 3) -> Column:

@@ -36,8 +36,8 @@ ENRICHED = f"""enriched as (
 
 def half_even_ratio(num: str, den: str, places: int, num_places: int = 0) -> str:
     """Exact num / den rounded half to even to ``places``, as a double; null when den is 0."""
-    m = f"(cast(({num}) * {10 ** num_places} as hugeint) * {10 ** places})"
-    d = f"cast(({den}) * {10 ** num_places} as hugeint)"
+    m = f"(cast(({num}) * {10 ** num_places}::hugeint as hugeint) * {10 ** places}::hugeint)"
+    d = f"cast(({den}) * {10 ** num_places}::hugeint as hugeint)"
     q = f"(abs({m}) // {d})"
     r = f"(abs({m}) - {q} * {d})"
     up = f"(case when 2 * {r} > {d} or (2 * {r} = {d} and {q} % 2 = 1) then 1 else 0 end)"

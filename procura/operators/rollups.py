@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from procura.functions import sql_text as S
 from procura.functions.dates import month_index, month_label
 from procura.functions.keys import category_key, country_key, supplier_key
-from procura.functions.numeric import half_even, nan_to_null, ratio_half_even, sum_to_double, to_decimal
+from procura.functions.numeric import half_even, ratio_decimal_half_even, ratio_half_even, sum_to_double, to_decimal
 from procura.operators.current import current_orders
 from procura.operators.enrich import with_delivery_metrics
 
@@ -170,10 +170,7 @@ def spend_by_country_category(orders: DataFrame) -> DataFrame:
     totals = pairs.groupBy("category_key").agg(F.sum("spend").alias("category_spend"))
     joined = pairs.join(totals, "category_key")
     spend = F.coalesce(F.col("spend"), F.lit(0))
-    share = F.when(
-        F.coalesce(F.col("category_spend"), F.lit(0)) != 0,
-        half_even(spend.cast("decimal(24,2)") / F.col("category_spend").cast("decimal(24,2)"), 4),
-    )
+    share = ratio_decimal_half_even(spend, F.col("category_spend"), 4, 2)
     return joined.select(
         F.col("category_key").alias("category"),
         F.col("country_key").alias("country_of_origin"),
@@ -240,7 +237,7 @@ def month_over_month_trends(orders: DataFrame) -> DataFrame:
     late_change = F.col("avg_days_late").cast("decimal(20,2)") - F.col("prev_avg_days_late").cast("decimal(20,2)")
     spend_now = F.col("total_spend").cast("decimal(30,2)")
     spend_prev = F.col("prev_spend").cast("decimal(30,2)")
-    spend_change = F.when(spend_prev != 0, half_even((spend_now - spend_prev) / spend_prev, 4))
+    spend_change = ratio_decimal_half_even(spend_now - spend_prev, spend_prev, 4, 2)
     return j.select(
         "po_month",
         "category",

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import enrich, rollups
+from procura.operators import enrich, joins, profile, quality, risk, rollups, signals
 from procura.operators.current import current_orders
+from procura.session import new_run_dir
 from procura.sources.tables import load
 
 
@@ -94,3 +95,176 @@ def delivery_delay_histogram_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def watchlist_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.watchlist_performance(_orders(spark, tables_dir), load(spark, tables_dir, "audit_watchlist"))
+
+
+def _load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return load(spark, tables_dir, name)
+
+
+# Quality rules
+def check_delivery_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_delivery_order(_orders(spark, tables_dir))
+
+
+def check_unit_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unit_cost(_orders(spark, tables_dir))
+
+
+def check_quantity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_quantity(_orders(spark, tables_dir))
+
+
+def check_defect_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_defect_rate(_orders(spark, tables_dir))
+
+
+def check_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_not_null(_orders(spark, tables_dir))
+
+
+def check_escalation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.check_escalation(_orders(spark, tables_dir), "SUP-007")
+
+
+def check_category_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_category_ranges(_orders(spark, tables_dir), _load(spark, tables_dir, "category_rules"))
+
+
+def check_supplier_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_supplier_master(_master(spark, tables_dir), _load(spark, tables_dir, "category_rules"))
+
+
+def quality_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports every order rule and raises QualityGateFailed when one fails."""
+    return quality.quality_gate(_orders(spark, tables_dir))
+
+
+def quarantine_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes valid and quarantined current orders under the work folder and returns their flags."""
+    out = new_run_dir(spark, "quarantine")
+    return quality.split_quarantine(
+        _orders(spark, tables_dir), _master(spark, tables_dir), f"{out}/orders", f"{out}/quarantine"
+    )
+
+
+# Lookups
+def attach_supplier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-strict: unmatched orders keep null attributes (strict mode raises on them)."""
+    return joins.attach_supplier(_orders(spark, tables_dir), _master(spark, tables_dir), strict=False)
+
+
+def attach_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.attach_rules(
+        _orders(spark, tables_dir), _load(spark, tables_dir, "category_rules"), _load(spark, tables_dir, "seasonal_factors")
+    )
+
+
+def flag_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.watchlist_flags(_master(spark, tables_dir), _load(spark, tables_dir, "audit_watchlist"))
+
+
+def unknown_supplier_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.unknown_supplier_orders(_orders(spark, tables_dir), _master(spark, tables_dir))
+
+
+def supplier_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.supplier_history(_orders(spark, tables_dir), "SUP-007")
+
+
+def format_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.format_keys(_load(spark, tables_dir, "audit_watchlist"))
+
+
+def overdue_open_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.overdue_open_orders(_orders(spark, tables_dir), "2024-07-01")
+
+
+# Profiles
+def order_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.order_profile(_orders(spark, tables_dir))
+
+
+def null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.null_counts(_orders(spark, tables_dir))
+
+
+def overall_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.overall_kpis(_orders(spark, tables_dir))
+
+
+def repeated_order_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.repeated_order_report(_orders(spark, tables_dir))
+
+
+def late_arrival_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.late_arrival_report(_orders(spark, tables_dir))
+
+
+def update_feed_lag_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.update_feed_lag_report(_load(spark, tables_dir, "po_updates"))
+
+
+def reconcile_rollups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.reconcile_rollups(_orders(spark, tables_dir))
+
+
+# Signals
+def defect_escalation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.defect_escalation(_orders(spark, tables_dir))
+
+
+def escalation_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.escalation_ranking(_orders(spark, tables_dir))
+
+
+def seasonal_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.seasonal_profile(_orders(spark, tables_dir))
+
+
+def find_underperformers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.find_underperformers(_orders(spark, tables_dir), _master(spark, tables_dir))
+
+
+def spend_concentration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.spend_concentration(_orders(spark, tables_dir))
+
+
+def spend_pareto_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.spend_pareto_cutoff(_orders(spark, tables_dir), 0.8)
+
+
+def underperformer_flag_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.underperformer_flag_audit(_orders(spark, tables_dir), _master(spark, tables_dir))
+
+
+def defect_trend_slope_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.defect_trend_slope(_orders(spark, tables_dir))
+
+
+# Risk
+def _risk_inputs(spark: SparkSession, tables_dir: str):
+    return _orders(spark, tables_dir), _master(spark, tables_dir), _load(spark, tables_dir, "seasonal_factors")
+
+
+def late_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.late_risk(*_risk_inputs(spark, tables_dir))
+
+
+def open_order_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.open_order_risk(*_risk_inputs(spark, tables_dir))
+
+
+def open_exposure_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.open_exposure_by_country(*_risk_inputs(spark, tables_dir))
+
+
+def late_risk_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.late_risk_calibration(*_risk_inputs(spark, tables_dir))
+
+
+def defect_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.defect_bands(_orders(spark, tables_dir), _master(spark, tables_dir))
+
+
+def defect_band_breaches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.defect_band_breaches(_orders(spark, tables_dir), _master(spark, tables_dir))

@@ -30,17 +30,15 @@ def spark():
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 9)
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in row)
 
 
 def assert_same_rows(actual_rows, expected_rows, rel=1e-9):
