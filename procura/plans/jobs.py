@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import enrich, joins, profile, quality, risk, rollups, signals
+from procura.operators import enrich, joins, profile, quality, risk, rollups, sampling, signals, sketches
 from procura.operators.current import current_orders
 from procura.session import new_run_dir
 from procura.sources.tables import load
@@ -268,3 +268,45 @@ def defect_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def defect_band_breaches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.defect_band_breaches(_orders(spark, tables_dir), _master(spark, tables_dir))
+
+
+# Sampling
+def sample_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.sample_exact(_master(spark, tables_dir), "supplier_id", 12, 42, "audit", ("SUP-007",))
+
+
+def assign_weighted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.assign_weighted(_master(spark, tables_dir))
+
+
+def fill_in_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.simulated_lead_days(_orders(spark, tables_dir), _load(spark, tables_dir, "category_rules"))
+
+
+def assign_skewed_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.assign_skewed_keys(_orders(spark, tables_dir), _master(spark, tables_dir))
+
+
+def dirichlet_supplier_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.dirichlet_supplier_assignment(_orders(spark, tables_dir), _master(spark, tables_dir), 0.8)
+
+
+# Sketches
+def approx_distinct_suppliers_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_suppliers_per_month(_orders(spark, tables_dir))
+
+
+def days_late_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.days_late_quantiles(_orders(spark, tables_dir))
+
+
+def unit_cost_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.unit_cost_quantiles(_orders(spark, tables_dir))
+
+
+def heavy_hitter_suppliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_suppliers(_orders(spark, tables_dir))
+
+
+def sampled_on_time_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.sampled_on_time_estimate(_orders(spark, tables_dir))
