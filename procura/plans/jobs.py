@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import enrich, joins, profile, quality, risk, rollups, sampling, signals, sketches
+from procura.operators import changes, enrich, joins, profile, quality, risk, rollups, sampling, signals, sketches
 from procura.operators.current import current_orders
+from procura.plans import incremental, publish
 from procura.session import new_run_dir
-from procura.sources.tables import load
+from procura.sources.schemas import SUPPLIER_MASTER
+from procura.sources.sinks import write_csv
+from procura.sources.tables import load, load_purchase_orders, load_supplier_master, read_table, table_path
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,3 +313,49 @@ def heavy_hitter_suppliers_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def sampled_on_time_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.sampled_on_time_estimate(_orders(spark, tables_dir))
+
+
+# Sources and sinks
+def load_purchase_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_purchase_orders(spark, table_path(tables_dir, "purchase_orders"))
+
+
+def load_supplier_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_supplier_master(spark, table_path(tables_dir, "supplier_master"))
+
+
+def export_tables_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the supplier master as CSV under the work folder and reads it back with its schema."""
+    out = new_run_dir(spark, "export") + "/supplier_master"
+    write_csv(_master(spark, tables_dir), out)
+    return read_table(spark, out, SUPPLIER_MASTER, "csv")
+
+
+def publish_star_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes under the work folder; raises QualityGateFailed, writing nothing, when a rule fails."""
+    return publish.publish_star_schema(
+        spark,
+        table_path(tables_dir, "purchase_orders"),
+        table_path(tables_dir, "supplier_master"),
+        new_run_dir(spark, "star"),
+    )
+
+
+# Change feed
+def upsert_order_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the feed, writes the merged order table under the work folder and returns it."""
+    out = new_run_dir(spark, "orders-merged")
+    changes.upsert_order_updates(_orders(spark, tables_dir), _load(spark, tables_dir, "po_updates")).write.parquet(out)
+    return changes.published(spark.read.parquet(out))
+
+
+def orders_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.orders_as_of(_orders(spark, tables_dir), _load(spark, tables_dir, "po_updates"), "2024-08-15 00:00:00")
+
+
+def incremental_scorecard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two refreshes (rows loaded before 2024-01-01, then the rest) of a scorecard store under the work folder."""
+    store = new_run_dir(spark, "scorecard-store")
+    return incremental.refresh_in_batches(
+        spark, store, _orders(spark, tables_dir), _master(spark, tables_dir), ["2024-01-01 00:00:00"]
+    )

@@ -46,3 +46,19 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the work folder for one job run."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def list_versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Numbers n of the sub-folders ``<root>/<name>=<n>`` that hold a completed write (_SUCCESS)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        leaf = status.getPath().getName()
+        if status.isDirectory() and leaf.startswith(f"{name}="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(leaf.split("=", 1)[1]))
+    return sorted(found)
