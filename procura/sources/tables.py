@@ -89,3 +89,9 @@ def validate_supplier_master(master: DataFrame) -> DataFrame:
 def load_supplier_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The supplier master with its declared schema; fails on repeated or null ids."""
     return validate_supplier_master(read_table(spark, path, schemas.SUPPLIER_MASTER, fmt))
+
+
+# SQL statements stating what the loaders return: the tables as stored.
+LOAD_PURCHASE_ORDERS_SQL = "select * from purchase_orders"
+LOAD_SUPPLIER_MASTER_SQL = "select * from supplier_master"
+EXPORT_SUPPLIER_MASTER_SQL = "select * from supplier_master"

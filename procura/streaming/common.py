@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from procura.sources import schemas
@@ -24,6 +25,16 @@ def read_update_stream(spark: SparkSession, landing_dir: str, max_files: int | N
     return reader.parquet(landing_dir)
 
 
+def distinct_rows(rows: DataFrame, delay: str) -> DataFrame:
+    """Drops identical rows across batches, keeping state only within ``delay`` of the newest loaded_at.
+
+    Watermarks need a zoned timestamp, so ``loaded_at`` (no zone) is read as
+    UTC into a helper column that takes part in the deduplication key."""
+    keyed = rows.withColumn("_event_time", F.to_utc_timestamp(F.col("loaded_at").cast("timestamp"), "UTC"))
+    deduped = keyed.withWatermark("_event_time", delay).dropDuplicates(rows.columns + ["_event_time"])
+    return deduped.drop("_event_time")
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Waits for an ``availableNow`` query to finish and re-raises its failure, if any."""
     query.awaitTermination()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procura.sources.schemas import PURCHASE_ORDERS
-from procura.streaming.common import read_order_stream, run_available
+from procura.streaming.common import distinct_rows, read_order_stream, run_available
 
 
 def ingest_orders(
@@ -26,9 +26,9 @@ def ingest_orders(
 ):
     """Processes every order file now in ``landing_dir`` into ``table_dir`` and stops."""
     rows = read_order_stream(spark, landing_dir, max_files)
-    distinct_rows = rows.withWatermark("loaded_at", dedup_delay).dropDuplicates(PURCHASE_ORDERS.fieldNames())
+    deduped = distinct_rows(rows, dedup_delay)
     query = (
-        distinct_rows.writeStream.format("parquet")
+        deduped.writeStream.format("parquet")
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")

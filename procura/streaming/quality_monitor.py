@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from procura.operators.quality import DEFAULT_RULES, rule_predicates, violations
 from procura.sources.schemas import PURCHASE_ORDERS
-from procura.streaming.common import read_order_stream, run_available
+from procura.streaming.common import distinct_rows, read_order_stream, run_available
 
 
 def batch_violations(rows: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
@@ -33,13 +33,13 @@ def monitor_quality(
 ):
     """Processes every order file now in ``landing_dir``, adding its violation counts, and stops."""
     rows = read_order_stream(spark, landing_dir, max_files)
-    distinct_rows = rows.withWatermark("loaded_at", dedup_delay).dropDuplicates(PURCHASE_ORDERS.fieldNames())
+    deduped = distinct_rows(rows, dedup_delay)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         batch_violations(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={int(batch_id)}")
 
     query = (
-        distinct_rows.writeStream.foreachBatch(count)
+        deduped.writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -4,7 +4,7 @@ Each landed row's order month becomes its event time (the first instant of
 the month).  A (month, category) group is emitted once, when the watermark
 passes the month: the latest month seen minus ``allowed_lateness``.  Rows
 for a month that has already closed are dropped as too late.  Identical
-re-sent rows count once within the deduplication watermark.  Measures are
+re-sent rows count once; the same watermark bounds that state.  Measures are
 those of the batch monthly trends, over landed rows (a stream cannot retract
 an emitted month, so corrections that land after it closes are not applied).
 """
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.operators.rollups import kpi_inputs, kpi_part_aggs, trend_measures
-from procura.sources.schemas import PURCHASE_ORDERS
 from procura.streaming.common import read_order_stream, run_available
 
 
@@ -25,19 +24,17 @@ def stream_monthly_trends(
     table_dir: str,
     checkpoint_dir: str,
     allowed_lateness: str = "62 days",
-    dedup_delay: str = "1 day",
     max_files: int | None = None,
 ):
     """Processes every order file now in ``landing_dir``; closed months are appended to ``table_dir``."""
     rows = read_order_stream(spark, landing_dir, max_files)
-    rows = rows.withWatermark("loaded_at", dedup_delay).dropDuplicates(PURCHASE_ORDERS.fieldNames())
-    inputs = kpi_inputs(rows).filter(F.col("po_date").isNotNull() & F.col("category_key").isNotNull())
-    inputs = inputs.withColumn("month_start", F.to_timestamp(F.trunc("po_date", "month")))
-    grouped = (
-        inputs.withWatermark("month_start", allowed_lateness)
-        .groupBy("month_start", "category_key")
-        .agg(*kpi_part_aggs())
+    rows = rows.filter(F.col("po_date").isNotNull()).withColumn(
+        "month_start", F.to_utc_timestamp(F.trunc("po_date", "month").cast("timestamp"), "UTC")
     )
+    # One watermark, on the order month, bounds both the deduplication and the aggregation state.
+    rows = rows.withWatermark("month_start", allowed_lateness).dropDuplicates(rows.columns)
+    inputs = kpi_inputs(rows).filter(F.col("category_key").isNotNull())
+    grouped = inputs.groupBy("month_start", "category_key").agg(*kpi_part_aggs())
     out = grouped.select(
         F.date_format("month_start", "yyyy-MM").alias("po_month"),
         F.col("category_key").alias("category"),
