@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import changes, enrich, joins, profile, quality, risk, rollups, sampling, signals, sketches
+from procura.operators import changes, enrich, joins, logit, profile, quality, risk, rollups, sampling, signals, sketches
 from procura.operators.current import current_orders
 from procura.plans import incremental, publish
 from procura.session import new_run_dir
@@ -359,3 +359,21 @@ def incremental_scorecard_refresh_job(spark: SparkSession, tables_dir: str) -> D
     return incremental.refresh_in_batches(
         spark, store, _orders(spark, tables_dir), _master(spark, tables_dir), ["2024-01-01 00:00:00"]
     )
+
+
+# Risk model
+def _model_inputs(spark: SparkSession, tables_dir: str):
+    return (
+        _orders(spark, tables_dir),
+        _master(spark, tables_dir),
+        _load(spark, tables_dir, "seasonal_factors"),
+        _load(spark, tables_dir, "category_rules"),
+    )
+
+
+def late_delivery_logit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logit.late_delivery_logit(*_model_inputs(spark, tables_dir))
+
+
+def late_delivery_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logit.late_delivery_scores(*_model_inputs(spark, tables_dir))
