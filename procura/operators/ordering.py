@@ -16,6 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the checkpoint folder; later reads use the written copy.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once, and the cache is dropped afterwards: the written copy survives the
+    loss of an executor, the cache would not."""
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def _num_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -46,7 +59,7 @@ def with_global_order(
     # Range bounds come from a sample whose rows depend on arrival order, so the
     # partition ids are materialised once (a reliable checkpoint in the shared
     # checkpoint folder) and both the local pass and the totals read the same copy.
-    ranged = df.repartitionByRange(n, *split_on).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = materialise(df.repartitionByRange(n, *split_on).withColumn("_pid", F.spark_partition_id()))
 
     local = Window.partitionBy("_pid").orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -20,7 +20,7 @@ from procura.functions.keys import category_key, supplier_key
 from procura.functions.uniform import keyed_hex_int, keyed_uniform
 from procura.operators.current import current_orders
 from procura.operators.joins import bounded_broadcast
-from procura.operators.ordering import with_global_order
+from procura.operators.ordering import materialise, with_global_order
 
 DEFAULT_SEED = 42
 
@@ -125,6 +125,8 @@ def assign_by_counts(keys: DataFrame, key: str, dims: DataFrame, dim_key: str, w
     where C is the running weight and W the total.  Comparisons are exact
     integer arithmetic on u = (2x + 1) / 2**53."""
     dims = dims.filter(F.col(weight) > 0).select(F.col(dim_key).alias("_dim"), F.col(weight).cast("bigint").alias("_w"))
+    # The dimension table is read three times below; compute it once.
+    dims = materialise(dims)
     n_dims = dims.count()
     if n_dims == 0:
         return keys.sparkSession.createDataFrame([], f"{key} string, {out} string")
@@ -165,46 +167,48 @@ def assign_skewed_keys(orders: DataFrame, master: DataFrame, seed: int = DEFAULT
     return assign_by_counts(po_ids, "po_id", weights, "supplier_id", "weight", seed, salt, "sim_supplier_id")
 
 
-def gamma_johnk(seed: int, salt: str, key: Column, alpha: float, tries: int = 32) -> Column:
-    """A Gamma(alpha) draw for 0 < alpha < 1 by Johnk's method, from keyed uniforms.
+def gamma_johnk(df: DataFrame, key: str, seed: int, salt: str, alpha: float, tries: int = 32) -> DataFrame:
+    """Adds ``gamma``, a Gamma(alpha) draw for 0 < alpha < 1 by Johnk's method, from keyed uniforms.
 
     Try i uses u1, u2 keyed by (salt, i, key); the first pair with
     x = u1^(1/alpha), y = u2^(1/(1-alpha)) and x + y <= 1 is accepted and
     the draw is -ln(u3) * x / (x + y).  Each try succeeds with probability
-    above one half, so 32 tries fail with probability below 2**-32; the draw
-    is then null."""
+    above one half, so 32 tries all fail with probability below 2**-32; the
+    draw is then null.  Tries are rows (one per key and try), so the
+    arithmetic runs in generated code; the first accepted try is a
+    ``min`` over a struct led by the try number."""
     if not 0 < alpha < 1:
         raise ValueError("Johnk's method needs 0 < alpha < 1")
+    k = F.col(key)
 
-    def u(tag: str, i: Column) -> Column:
-        text = F.concat(F.lit(f"{int(seed)}|{salt}-{tag}-"), i.cast("string"), F.lit("|"), key.cast("string"))
+    def u(tag: str) -> Column:
+        text = F.concat(F.lit(f"{int(seed)}|{salt}-{tag}-"), F.col("_try").cast("string"), F.lit("|"), k.cast("string"))
         x = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("bigint")
         return (x.cast("double") + F.lit(0.5)) / F.lit(float(2**52))
 
-    tries_arr = F.sequence(F.lit(1), F.lit(tries))
-    pairs = F.transform(
-        tries_arr,
-        lambda i: F.struct(
-            F.pow(u("x", i), F.lit(1.0 / alpha)).alias("x"), F.pow(u("y", i), F.lit(1.0 / (1.0 - alpha))).alias("y")
-        ),
+    tried = df.select(k, F.explode(F.sequence(F.lit(1), F.lit(tries))).alias("_try"))
+    tried = tried.select(
+        k, "_try", F.pow(u("x"), F.lit(1.0 / alpha)).alias("_x"), F.pow(u("y"), F.lit(1.0 / (1.0 - alpha))).alias("_y")
+    )
+    first = tried.filter(F.col("_x") + F.col("_y") <= F.lit(1.0)).groupBy(k).agg(
+        F.min(F.struct("_try", "_x", "_y")).alias("_first")
     )
-    accepted = F.filter(pairs, lambda p: p["x"] + p["y"] <= F.lit(1.0))
-    first = F.element_at(accepted, 1)
-    u3 = (keyed_hex_int(seed, f"{salt}-e", key).cast("double") + F.lit(0.5)) / F.lit(float(2**52))
-    return F.when(F.size(accepted) > 0, -F.log(u3) * first["x"] / (first["x"] + first["y"]))
+    u3 = (keyed_hex_int(seed, f"{salt}-e", k).cast("double") + F.lit(0.5)) / F.lit(float(2**52))
+    draw = -F.log(u3) * F.col("_first._x") / (F.col("_first._x") + F.col("_first._y"))
+    return df.join(first, key, "left").withColumn("gamma", draw).drop("_first")
 
 
 def dirichlet_weights(master: DataFrame, alpha: float = 0.8, seed: int = DEFAULT_SEED, salt: str = "dirichlet") -> DataFrame:
     """A symmetric Dirichlet(alpha) weight per supplier: normalised Gamma(alpha) draws."""
-    g = master.select("supplier_id", gamma_johnk(seed, salt, F.col("supplier_id"), alpha).alias("_g"))
-    total = g.agg(F.sum("_g")).scalar()
-    return g.select("supplier_id", (F.col("_g") / total).alias("weight"))
+    g = materialise(gamma_johnk(master.select("supplier_id"), "supplier_id", seed, salt, alpha))
+    total = g.agg(F.sum("gamma")).scalar()
+    return g.select("supplier_id", (F.col("gamma") / total).alias("weight"))
 
 
 def assign_by_real_weights(keys: DataFrame, key: str, dims: DataFrame, dim_key: str, weight: str, seed: int,
                            salt: str, out: str) -> DataFrame:
     """As assign_by_counts, for real-valued weights: intervals [S_prev/S, S/S_total), the last closed at 1."""
-    dims = dims.filter(F.col(weight) > 0).select(F.col(dim_key).alias("_dim"), F.col(weight).alias("_w"))
+    dims = materialise(dims.filter(F.col(weight) > 0).select(F.col(dim_key).alias("_dim"), F.col(weight).alias("_w")))
     n_dims = dims.count()
     if n_dims == 0:
         return keys.sparkSession.createDataFrame([], f"{key} string, {out} string")
@@ -231,7 +235,7 @@ def dirichlet_supplier_assignment(
 
     Gives a Pareto-like skew of orders over suppliers for load tests; the
     supplier's weight is returned with it."""
-    weights = dirichlet_weights(master, alpha, seed)
+    weights = materialise(dirichlet_weights(master, alpha, seed))
     po_ids = current_orders(orders).select("po_id").distinct()
     assigned = assign_by_real_weights(po_ids, "po_id", weights, "supplier_id", "weight", seed, "dirichlet-pick",
                                       "sim_supplier_id")
