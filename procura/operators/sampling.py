@@ -85,9 +85,16 @@ def assign_weighted(
 
 
 def fill_in_range(
-    df: DataFrame, key: Column, lo: Column, hi: Column, seed: int, salt: str, kind: str = "int"
-) -> Column:
-    """A uniform draw between inclusive bounds: integer, real or date."""
+    df: DataFrame, key: str, col: str, lo: Column, hi: Column, kind: str = "int", seed: int = DEFAULT_SEED,
+    salt: str = "range",
+) -> DataFrame:
+    """Adds ``col``, a uniform draw between the inclusive bounds ``lo`` and ``hi`` (columns, so they may
+    vary by row): an integer, a real number or a date, keyed by ``key``."""
+    return df.withColumn(col, uniform_in_range(F.col(key), lo, hi, kind, seed, salt))
+
+
+def uniform_in_range(key: Column, lo: Column, hi: Column, kind: str, seed: int, salt: str) -> Column:
+    """lo + floor(u * (hi - lo + 1)) for integers, lo + u * (hi - lo) for reals, a day offset for dates."""
     u = keyed_uniform(seed, salt, key)
     if kind == "int":
         return (lo + F.floor(u * (hi - lo + F.lit(1)))).cast("int")
@@ -108,8 +115,8 @@ def simulated_lead_days(orders: DataFrame, rules: DataFrame, seed: int = DEFAULT
     )
     r = rules.select(category_key("category").alias("_cat"), "lead_days_min", "lead_days_max")
     j = per_order.withColumn("_cat", category_key("category")).join(bounded_broadcast(r), "_cat", "left")
-    draw = fill_in_range(j, F.col("po_id"), F.col("lead_days_min"), F.col("lead_days_max"), seed, salt, "int")
-    return j.select("po_id", F.when(F.col("_n_cat") <= 1, draw).alias("sim_lead_days"))
+    j = fill_in_range(j, "po_id", "_draw", F.col("lead_days_min"), F.col("lead_days_max"), "int", seed, salt)
+    return j.select("po_id", F.when(F.col("_n_cat") <= 1, F.col("_draw")).alias("sim_lead_days"))
 
 
 def _bucket_bits(n_intervals: int) -> int:
