@@ -377,3 +377,11 @@ def late_delivery_logit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_delivery_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logit.late_delivery_scores(*_model_inputs(spark, tables_dir))
+
+
+def delivery_degradation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.delivery_degradation(_orders(spark, tables_dir))
+
+
+def supplier_lead_time_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.supplier_lead_time_drift(_orders(spark, tables_dir))
