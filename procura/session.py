@@ -26,6 +26,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "procu
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, target_partition_bytes: int = 200 * 1024**2, minimum: int = 8) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
+
+    Aims at about ``target_partition_bytes`` per shuffle partition so that each
+    task's share fits in executor memory; adaptive execution then coalesces
+    partitions that turn out small and splits skewed ones.  For 100 TB of
+    orders this gives about half a million partitions."""
+    return max(minimum, -(-int(input_bytes) // int(target_partition_bytes)))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for state, checkpoints and intermediate tables.
 
