@@ -29,6 +29,7 @@ def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per po_id, the distinct rows with the latest loaded_at."""
     return current_orders(_orders(spark, tables_dir))
 
 
@@ -317,10 +318,12 @@ def sampled_on_time_estimate_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Sources and sinks
 def load_purchase_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed order rows read with the declared schema; wrong columns or types stop the job."""
     return load_purchase_orders(spark, table_path(tables_dir, "purchase_orders"))
 
 
 def load_supplier_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The supplier master read with its declared schema; repeated or null ids stop the job."""
     return load_supplier_master(spark, table_path(tables_dir, "supplier_master"))
 
 
