@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Order-level tables (one row per order) should not be broadcast; small lookups still are.
+    "spark.sql.autoBroadcastJoinThreshold": str(2 * 1024 * 1024),
 }
 
 
