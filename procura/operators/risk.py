@@ -287,3 +287,54 @@ select country as country_of_origin, count(*)::bigint as open_orders,
   round_even(sum(value * p_late)::double, 2) + 0.0 as expected_late_value
 from v where value is not null group by country
 """
+
+
+def age_bucket(days: Column) -> Column:
+    """Age of an open order in days since it was placed, in 30-day buckets."""
+    return (
+        F.when(days <= 30, F.lit("0-30"))
+        .when(days <= 60, F.lit("31-60"))
+        .when(days <= 90, F.lit("61-90"))
+        .otherwise(F.lit("91+"))
+    )
+
+
+def open_order_aging(orders: DataFrame, as_of: str = "2024-07-01") -> DataFrame:
+    """Open orders per category and age bucket on ``as_of``: how many, how many past their promise, their value.
+
+    Open orders are current orders without a delivery date, placed on or
+    before ``as_of``; age = as_of - po_date in days.  Value is unit_cost x
+    quantity, summed exactly and rounded half to even to 2 places (null
+    values skipped, 0 when none)."""
+    from procura.functions.keys import category_key
+
+    day = F.lit(as_of).cast("date")
+    cur = current_orders(orders).filter(
+        F.col("actual_delivery_date").isNull() & F.col("po_date").isNotNull() & (F.col("po_date") <= day)
+    )
+    value = (nan_to_null(F.col("unit_cost")).cast("decimal(20,2)") * F.col("quantity").cast("decimal(10,0)")).cast(
+        "decimal(18,2)"
+    )
+    rows = cur.select(
+        category_key("category").alias("category"),
+        age_bucket(F.datediff(day, F.col("po_date"))).alias("age_bucket"),
+        (F.col("promised_delivery_date") < day).alias("_overdue"),
+        value.alias("_value"),
+    ).filter(F.col("category").isNotNull())
+    return rows.groupBy("category", "age_bucket").agg(
+        F.count(F.lit(1)).alias("open_orders"),
+        F.count_if(F.coalesce(F.col("_overdue"), F.lit(False))).alias("overdue_orders"),
+        (F.coalesce(F.sum("_value"), F.lit(0)).cast("double") + F.lit(0.0)).alias("open_value"),
+    )
+
+
+OPEN_ORDER_AGING_SQL = S.with_clause(S.CURRENT) + """
+, o as (select lower(trim(regexp_replace(category, '[\\s\\xa0]+', ' ', 'g'))) as category,
+   date_diff('day', po_date, date '2024-07-01') as age, promised_delivery_date < date '2024-07-01' as overdue,
+   cast(cast(case when isnan(unit_cost) then null else unit_cost end as decimal(20,2)) * quantity as decimal(18,2)) as value
+  from current_orders where actual_delivery_date is null and po_date is not null and po_date <= date '2024-07-01')
+select category, case when age <= 30 then '0-30' when age <= 60 then '31-60' when age <= 90 then '61-90' else '91+' end
+  as age_bucket, count(*)::bigint as open_orders, count(*) filter (where coalesce(overdue, false))::bigint as overdue_orders,
+  cast(coalesce(sum(value), 0) as double) as open_value
+from o where category is not null group by 1, 2
+"""

@@ -388,3 +388,7 @@ def delivery_degradation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplier_lead_time_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.supplier_lead_time_drift(_orders(spark, tables_dir))
+
+
+def open_order_aging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.open_order_aging(_orders(spark, tables_dir), "2024-07-01")
