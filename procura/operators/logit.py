@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 FEATURES = ["intercept", "underperformer", "multiplier", "lead_days", "electronics", "packaging", "mro_supplies"]
 # Category keys with their own indicator; raw materials is the baseline.
 CATEGORY_INDICATORS = {"electronics": "electronics", "packaging": "packaging", "mro_supplies": "mro supplies"}
+# Grouped training rows per partition during the Newton steps.
+GROUPED_ROWS_PER_PARTITION = 500_000
 
 
 def model_rows(orders: DataFrame, master: DataFrame, seasons: DataFrame, rules: DataFrame) -> DataFrame:
@@ -97,9 +99,18 @@ def late_delivery_logit(orders: DataFrame, master: DataFrame, seasons: DataFrame
 
 def _fit(orders, master, seasons, rules) -> np.ndarray:
     grouped = grouped_training_rows(model_rows(orders, master, seasons, rules)).persist(StorageLevel.MEMORY_AND_DISK)
+    compact = None
     try:
-        return fit_logit(grouped)
+        # The grouped table holds one row per distinct feature vector, a few
+        # thousand rows however many orders there are.  Each Newton step is a
+        # job over it, so it is packed into as few partitions as its size needs
+        # and the per-step task overhead stays constant.
+        parts = max(1, -(-grouped.count() // GROUPED_ROWS_PER_PARTITION))
+        compact = grouped.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        return fit_logit(compact)
     finally:
+        if compact is not None:
+            compact.unpersist()
         grouped.unpersist()
 
 
