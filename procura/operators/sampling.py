@@ -242,7 +242,8 @@ def dirichlet_supplier_assignment(
 
     Gives a Pareto-like skew of orders over suppliers for load tests; the
     supplier's weight is returned with it."""
-    weights = materialise(dirichlet_weights(master, alpha, seed))
+    # Built on the written Gamma draws; assign_by_real_weights writes its own copy of the intervals.
+    weights = dirichlet_weights(master, alpha, seed)
     po_ids = current_orders(orders).select("po_id").distinct()
     assigned = assign_by_real_weights(po_ids, "po_id", weights, "supplier_id", "weight", seed, "dirichlet-pick",
                                       "sim_supplier_id")
