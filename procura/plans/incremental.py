@@ -1,8 +1,9 @@
 """Incremental supplier scorecard: new order files update only the suppliers they touch.
 
-The store holds two tables under one folder:
+The store holds these tables under one folder:
 
 * ``landed/batch=<n>``: the raw order rows of each batch, append-only;
+* ``delta/v=<n>``: the change a batch makes to the KPI parts of the suppliers it touches;
 * ``parts/v=<n>`` and ``scorecard/v=<n>``: the additive KPI parts per supplier
   (counts and exact sums) and the scorecard built from them, one version per batch.
 
@@ -52,7 +53,6 @@ def scorecard_from_parts(parts: DataFrame, master: DataFrame) -> DataFrame:
 def refresh(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, master: DataFrame) -> DataFrame:
     """Folds one batch of landed order rows into the store and returns the new scorecard version."""
     previous = [v for v in list_versions(spark, f"{store}/landed", "batch") if v < batch_id]
-    batch = batch.select(*[c for c in batch.columns])
     touched = batch.select("po_id").distinct()
     if previous:
         landed = spark.read.parquet(*[f"{store}/landed/batch={v}" for v in previous])
@@ -61,7 +61,11 @@ def refresh(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, ma
         delta = _signed(_parts(old_rows), -1).unionByName(_signed(_parts(new_rows), 1))
     else:
         delta = _signed(_parts(batch), 1)
+    # One row per touched supplier; written once because both the parts and the
+    # scorecard below read it, and computing it re-reads the touched orders.
     delta = _sum_parts(delta)
+    delta.write.mode("overwrite").parquet(f"{store}/delta/v={batch_id}")
+    delta = spark.read.parquet(f"{store}/delta/v={batch_id}")
 
     prior_parts = [v for v in list_versions(spark, f"{store}/parts", "v") if v < batch_id]
     if prior_parts:
