@@ -226,3 +226,20 @@ def test_current_orders_keep_latest_versions_and_drop_copies(spark):
     assert cur.count() == 7
     assert got["PO-00001"]["unit_cost"] == 11.0
     assert current_orders(cur).count() == 7
+
+
+def test_seasonal_profile_against_off_peak_share(orders):
+    # Off-peak months 1, 2 and 6 hold 3 on-time orders out of 5, a share of 0.6.
+    got = {r[0]: r[1:] for r in rows(signals.seasonal_profile(orders))}
+    assert got == {
+        1: (False, 3, 0.6667, -0.33, 0.9),
+        2: (False, 1, 1.0, -2.0, 0.6),
+        6: (False, 1, 0.0, 3.0, None),
+        11: (True, 2, 0.0, 13.5, None),
+    }
+
+
+def test_seasonal_profile_without_off_peak_orders(spark):
+    peak_only = spark.createDataFrame([r for r in _order_rows(ORDERS) if r[4].month in (10, 11, 12)],
+                                      schemas.PURCHASE_ORDERS)
+    assert rows(signals.seasonal_profile(peak_only)) == [(11, True, 2, 0.0, 13.5, None)]
