@@ -319,6 +319,34 @@ def delivery_delay_histogram(orders: DataFrame) -> DataFrame:
     return rows.groupBy("category", "bucket").agg(F.count(F.lit(1)).alias("order_count"))
 
 
+def defect_cost_by_supplier(orders: DataFrame) -> DataFrame:
+    """Per supplier key: what defects cost, from current orders with a defect rate in [0, 1].
+
+    defective_units is the sum of quantity x defect rate and defect_cost the
+    sum of order value x defect rate, both exact decimals rounded half to even
+    to 2 places; defect_cost_share is defect_cost over the value of those
+    orders, to 4 places.  Rates outside [0, 1] break a quality rule and are
+    left out rather than priced.  One partial aggregate per supplier, so a
+    supplier holding most orders is combined map-side before the shuffle."""
+    rows = kpi_inputs(current_orders(orders)).filter(
+        F.col("supplier_key").isNotNull() & F.col("defect_dec").between(0, 1)
+    )
+    rate = F.col("defect_dec").cast("decimal(10,4)")
+    parts = rows.groupBy("supplier_key").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum(rate * F.col("quantity").cast("decimal(12,0)")).alias("_units"),
+        F.sum(rate * F.col("total_value_dec").cast("decimal(26,2)")).alias("_cost"),
+        F.sum("total_value_dec").alias("_value"),
+    )
+    return parts.select(
+        F.col("supplier_key").alias("supplier_id"),
+        "delivered_orders",
+        half_even(F.col("_units"), 2).alias("defective_units"),
+        half_even(F.col("_cost"), 2).alias("defect_cost"),
+        ratio_decimal_half_even(F.col("_cost"), F.col("_value"), 4, 6).alias("defect_cost_share"),
+    )
+
+
 def simple_supplier_kpis(orders: DataFrame) -> DataFrame:
     """supplier_id, total_orders, on_time_pct [4] and total_spend [2] per supplier key."""
     return supplier_kpis(orders).select("supplier_id", "total_orders", "on_time_pct", "total_spend")
@@ -474,3 +502,13 @@ select l.supplier_id, l.reasons, l.first_added, coalesce(k.total_orders, 0)::big
   k.on_time_pct, k.total_spend
 from listed l left join kpis k using (supplier_id)
 """
+
+DEFECT_COST_BY_SUPPLIER_SQL = S.with_clause(S.CURRENT, S.ENRICHED) + f"""
+, d as (select supplier_key, cast(defect_dec as decimal(10,4)) as rate, quantity, value_dec
+  from enriched where supplier_key is not null and defect_dec between 0 and 1)
+select supplier_key as supplier_id, count(*) as delivered_orders,
+  {S.half_even_ratio("sum(rate * cast(quantity as decimal(12,0)))", "1", 2, 4)} as defective_units,
+  {S.half_even_ratio("sum(rate * cast(value_dec as decimal(26,2)))", "1", 2, 6)} as defect_cost,
+  {S.half_even_ratio("sum(rate * cast(value_dec as decimal(26,2)))", "sum(value_dec)", 4, 6)} as defect_cost_share
+from d group by supplier_key
+"""

@@ -392,3 +392,7 @@ def supplier_lead_time_drift_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def open_order_aging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.open_order_aging(_orders(spark, tables_dir), "2024-07-01")
+
+
+def defect_cost_by_supplier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.defect_cost_by_supplier(_orders(spark, tables_dir))

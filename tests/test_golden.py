@@ -243,3 +243,16 @@ def test_seasonal_profile_without_off_peak_orders(spark):
     peak_only = spark.createDataFrame([r for r in _order_rows(ORDERS) if r[4].month in (10, 11, 12)],
                                       schemas.PURCHASE_ORDERS)
     assert rows(signals.seasonal_profile(peak_only)) == [(11, True, 2, 0.0, 13.5, None)]
+
+
+def test_defect_cost_by_supplier(spark, orders):
+    got = {r[0]: r[1:] for r in rows(rollups.defect_cost_by_supplier(orders))}
+    assert got == {
+        "SUP-001": (2, 16.0, 161.98, 0.0107),
+        "SUP-007": (4, 6.7, 2170.0, 0.0723),
+        "SUP-099": (1, 3.0, 16.65, 0.03),
+    }
+    # A rate outside [0, 1] breaks a quality rule and is not priced.
+    bad = _one_change(spark, "PO-00001", defect_rate=-0.5)
+    got = {r[0]: r[1:] for r in rows(rollups.defect_cost_by_supplier(bad))}
+    assert got["SUP-001"] == (1, 6.0, 60.78, 0.012)

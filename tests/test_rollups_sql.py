@@ -23,6 +23,7 @@ CASES = [
     (jobs.lead_time_stats_job, rollups.LEAD_TIME_STATS_SQL),
     (jobs.delivery_delay_histogram_job, rollups.DELIVERY_DELAY_HISTOGRAM_SQL),
     (jobs.watchlist_performance_job, rollups.WATCHLIST_PERFORMANCE_SQL),
+    (jobs.defect_cost_by_supplier_job, rollups.DEFECT_COST_BY_SUPPLIER_SQL),
 ]
 
 
