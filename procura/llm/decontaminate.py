@@ -57,7 +57,7 @@ def _rarest_terms(items: DataFrame, counts: DataFrame, per_window: int) -> DataF
 
 
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, rarest: int = 2) -> DataFrame:
-    """One row per document row: ``doc_id``, ``text``, ``n_words`` and ``matches``, the places where benchmark windows occur.
+    """One row per document row: ``doc_id``, ``row`` (the row itself), ``n_words`` and ``matches``, the places where benchmark windows occur.
 
     A match is (item, start, span): words start to start + span - 1 of the document are ``span`` consecutive words of
     the item.  Texts are compared with A-Z in lower case.  Items of fewer than ``window`` words are one window.
@@ -65,7 +65,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, rare
     reported under an empty id.  Repeated rows each get their result."""
     items = materialise(_items(benchmark, window))
     vocabulary = bounded_broadcast(items.select(F.explode("words").alias("term")).distinct())
-    keyed = docs.select("doc_id", "text", document_key().alias("key"))
+    keyed = docs.select("doc_id", "text", document_key().alias("key"), F.struct(*docs.columns).alias("row"))
 
     found = keyed.select(F.explode(_words(F.col("text"))).alias("w")).select(_lower_word(F.col("w")).alias("term"))
     counts = found.join(vocabulary, "term").groupBy("term").count()
@@ -86,7 +86,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, rare
         .agg(F.collect_list(F.struct("item", "words", "span", "shift")).alias("candidates"))
     )
     joined = keyed.join(candidates, "key", "left").select(
-        "doc_id", "text", "candidates",
+        "doc_id", "row", "candidates",
         _words(F.when(F.col("candidates").isNull(), F.col("text")).otherwise(ascii_lower(F.col("text")))).alias("doc_words"),
     )
 
@@ -101,7 +101,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, rare
 
     none = F.array().cast("array<struct<item:string,start:int,span:int>>")
     return joined.select(
-        "doc_id", "text",
+        "doc_id", "row",
         F.greatest(F.size("doc_words"), F.lit(0)).cast("long").alias("n_words"),
         F.coalesce(F.flatten(F.transform("candidates", occurring)), none).alias("matches"),
     )
@@ -111,19 +111,20 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
     """Per document row: its words, how many lie in a benchmark window, and which items those windows come from.
 
     Columns: doc_id, n_words, n_hit, n_items, items_sha256 (SHA-256 of the sorted item ids, comma-joined),
-    contaminated (n_hit > 0), items (the sorted ids)."""
+    contaminated (n_hit > 0), items (the sorted ids) and row (the row itself)."""
     found = phrase_matches(docs, benchmark, window)
     covered = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["span"] - 1))))
     items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"])))
-    return found.select("doc_id", "n_words", F.size(covered).cast("long").alias("n_hit"), items.alias("items")).select(
+    return found.select("doc_id", "n_words", F.size(covered).cast("long").alias("n_hit"), items.alias("items"), "row").select(
         "doc_id", "n_words", "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         "items",
+        "row",
     )
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contamination report of the documents table against the benchmark table."""
-    return contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).drop("row")

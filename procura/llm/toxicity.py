@@ -149,17 +149,17 @@ def _with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """doc_id, text, held_out, score (0 to 1) and predicted (1 from 0.5 on) of every row of ``docs``.
+    """doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 on) of every row of ``docs``, and the row itself as ``row``.
 
     Learns from ``labels`` (doc_id, toxic 0/1) outside the held-out fold: crc32 of the id as text, modulo 5, is 0.
     A document labelled both ways counts as toxic, null labels are ignored.  Null texts count as empty and get a score
     like any other.  If the training rows lack one of the two classes, every score is the share of toxic rows (0 if none)."""
     sample = _training_rows(docs, labels, training_rows)
-    out = docs.select("doc_id", "text", held_out().alias("held_out"))
+    out = docs.select("doc_id", "text", held_out().alias("held_out"), F.struct(*docs.columns).alias("row"))
     shares = {r["part"]: r["toxic"] for r in sample.groupBy((F.col("part") >= 5).alias("part")).agg(F.avg("label").alias("toxic")).collect()}
     if len(shares) < 2 or not all(0 < x < 1 for x in shares.values()):
         share = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
-        return out.withColumns({"score": F.lit(share), "predicted": F.lit(int(share >= 0.5))})
+        return out.select("doc_id", "held_out", F.lit(float(share)).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"), "row")
 
     lexicon = _lexicon(sample.where("part < 5"))
     known = materialise(_with_features(sample.where("part >= 5"), lexicon).select("features", "label", "part").coalesce(8))
@@ -171,10 +171,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRA
     scored = steps.transform(trees.transform(_with_features(out, lexicon)).withColumn("raw", raw))
     # A hundredth of the trees' own probability keeps the order of documents on one calibration step.
     score = F.least(F.greatest(0.99 * F.col("calibrated") + 0.01 * F.col("raw"), F.lit(0.0)), F.lit(1.0))
-    return scored.select("doc_id", "text", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return scored.select("doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "row")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document, learned from the labels table."""
     scores = toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    return scores.drop("text")
+    return scores.drop("row")
