@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def read_table(spark, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-cases A-Z only; other letters keep their case."""
-    plain = F.octet_length(text) == F.char_length(text)
-    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-
-
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """Tells rows apart when ids are missing or repeat; rows equal in id and text share a key and get equal results."""
     return F.xxhash64(F.col(doc_id).cast("string"), F.col(text), F.col(doc_id).isNull())

@@ -10,30 +10,29 @@ count.  Postings of common words are never stored.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm.columns import ascii_lower, document_key, read_table
+from procura.llm.columns import document_key, read_table
 from procura.operators.joins import bounded_broadcast
 from procura.operators.ordering import materialise
 
-#: ASCII letters and digits, and every character beyond ASCII, make up words.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates words: every ASCII character that is neither a letter nor a digit.
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-
-
-def _lower_word(word: Column) -> Column:
-    # Most words are lower case already; only the others take the slower path.
-    return F.when(F.lower(word) == word, word).otherwise(ascii_lower(word))
+    """The words of a text in order, with A-Z in lower case."""
+    spaced = F.translate(text, SEPARATORS + string.ascii_uppercase, " " * len(SEPARATORS) + string.ascii_lowercase)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _items(benchmark: DataFrame, window: int) -> DataFrame:
     """item: its id as text (empty for null), words, and the length of its windows; items without words are left out."""
     items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), _words(ascii_lower(F.col("text"))).alias("words")
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), _words(F.col("text")).alias("words")
     )
     return (
         items.where(F.size("words") > 0)
@@ -67,13 +66,11 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, rare
     vocabulary = bounded_broadcast(items.select(F.explode("words").alias("term")).distinct())
     keyed = docs.select("doc_id", "text", document_key().alias("key"), F.struct(*docs.columns).alias("row"))
 
-    found = keyed.select(F.explode(_words(F.col("text"))).alias("w")).select(_lower_word(F.col("w")).alias("term"))
+    found = keyed.select(F.explode(_words(F.col("text"))).alias("term"))
     counts = found.join(vocabulary, "term").groupBy("term").count()
     chosen = bounded_broadcast(materialise(_rarest_terms(items, counts, rarest)))
 
-    postings = keyed.select("key", F.posexplode(_words(F.col("text"))).alias("pos", "w")).select(
-        "key", "pos", _lower_word(F.col("w")).alias("term")
-    )
+    postings = keyed.select("key", F.posexplode(_words(F.col("text"))).alias("pos", "term"))
     aligned = (
         postings.join(chosen, "term")
         .groupBy("key", "item_key", (F.col("pos") - F.col("off")).alias("shift"))
@@ -87,7 +84,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, rare
     )
     joined = keyed.join(candidates, "key", "left").select(
         "doc_id", "row", "candidates",
-        _words(F.when(F.col("candidates").isNull(), F.col("text")).otherwise(ascii_lower(F.col("text")))).alias("doc_words"),
+        _words(F.col("text")).alias("doc_words"),
     )
 
     def occurring(c: Column) -> Column:
