@@ -63,10 +63,15 @@ def _summed(keys: np.ndarray, *values: np.ndarray):
     return keys[first], [np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values]
 
 
-def _write_arrays(folder: str, name: str, shard: int, **arrays: np.ndarray) -> None:
-    """Saves arrays of one shard.  Written under another name first: a task that is run again, or twice at once, leaves whole files."""
-    for field, array in arrays.items():
-        path = f"{folder}/{name}-{field}-{shard}.npy"
+def _write_arrays(folder: str, name: str, shard: int, keys: np.ndarray, **counts: np.ndarray) -> None:
+    """Saves the sorted keys of one shard and their counts, in as few bytes as the largest needs.
+
+    Written under another name first: a task that is run again, or twice at once, leaves whole files."""
+    values = np.empty(len(keys), [(k, np.min_scalar_type(int(v.max()))) for k, v in counts.items()])
+    for k, v in counts.items():
+        values[k] = v
+    for part, array in (("values", values), ("keys", keys)):
+        path = f"{folder}/{name}-{part}-{shard}.npy"
         with open(own := f"{path}.{os.getpid()}-{os.urandom(4).hex()}", "wb") as f:
             np.save(f, array)
         os.replace(own, path)
@@ -142,6 +147,8 @@ def fit(docs: DataFrame, folder: str) -> dict:
                 n = np.diff(np.append(first, len(word)))
                 word, before = word[first], before[first]
                 shard = _shard(_pair_key(before, word), 64, shards)
+                order = np.argsort(shard, kind="stable")  # rows that travel together compress better
+                shard, before, word, n = shard[order], before[order], word[order], n[order]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shard), pa.array(before.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))],
                     names=["shard", "before", "word", "n"],
@@ -156,7 +163,7 @@ def fit(docs: DataFrame, folder: str) -> dict:
             keys, before, word, n = keys[order], before[order], word[order], n[order]
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             keys, before, word, n = keys[first], before[first], word[first], np.add.reduceat(n, first)
-            _write_arrays(folder, "pairs", shard, keys=keys, values=n.view([("n", np.int64)]))
+            _write_arrays(folder, "pairs", shard, keys=keys, n=n)
             one, none = np.ones(len(n), np.int64), np.zeros(len(n), np.int64)
             as_word = [n, one, none, none, none, none, none, none]
             as_before = [none, none, n, one, *((n == k).astype(np.int64) for k in (1, 2, 3, 4))]
@@ -169,10 +176,7 @@ def fit(docs: DataFrame, folder: str) -> dict:
         for shard, (word, *sums) in _by_shard(batches):
             word, sums = _summed(word, *sums)
             of = dict(zip(SUMS, sums))
-            values = np.empty(len(word), [(k, np.int64) for k in LOOKED_UP])
-            for k in LOOKED_UP:
-                values[k] = of[k]
-            _write_arrays(folder, "words", shard, keys=word, values=values)
+            _write_arrays(folder, "words", shard, keys=word, **{k: of[k] for k in LOOKED_UP})
             numbers = [of["total"].sum(), (of["total"] > 0).sum(), of["before"].sum(), *((of["before"] == k).sum() for k in (1, 2, 3, 4)), *(of[k].sum() for k in SUMS[4:])]
             yield pa.RecordBatch.from_arrays([pa.array([int(x)], pa.int64()) for x in numbers], names=NUMBERS)
 
