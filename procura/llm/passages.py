@@ -2,12 +2,12 @@
 
 A window is a fixed number of consecutive units (words or bytes) of one text.  Its
 seed is the smallest hash among the short runs of units inside it, so equal windows have
-equal seeds wherever they stand.  The work goes in four steps:
+equal seeds wherever they stand; its route is the same for still shorter runs.  The work goes in four steps:
 
 1. Documents are dealt into blocks.  Each block sends its distinct seeds.
 2. Seeds that only one document has are dropped; the others go back to their blocks.
-3. Windows with such a seed leave their block as fragments: runs of neighbouring windows
-   with one seed, each distinct fragment of a block once.  Fragments of a seed meet
+3. Windows with such a seed leave their block in fragments: runs of neighbouring windows
+   with one route, each distinct fragment of a block once.  Fragments of a route meet
    in one shard, where an index finds the smallest document that has each window.
    Windows of a seed that many blocks have are dealt out one by one.
 4. The answers return to the blocks, which mark what repeats.
@@ -51,7 +51,7 @@ def single_bytes(data: np.ndarray, bounds: np.ndarray) -> Units:
 
 
 class Rule(NamedTuple):
-    """Kind of unit, units of a window and of a seed, an index, and the number of blocks over which a seed's windows
+    """Kind of unit, units of a window, of a seed and of a route, an index, and the number of blocks over which a seed's windows
     travel alone.  The index takes the hashes of all units, where each
     fragment starts and its smallest document, and returns for each unit the smallest document that has the window
     starting there."""
@@ -59,6 +59,7 @@ class Rule(NamedTuple):
     units: Callable[[np.ndarray, np.ndarray], Units]
     window: int
     seed: int
+    route: int
     index: Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
     frequent: int = 200
 
@@ -70,14 +71,14 @@ class _Runs(NamedTuple):
     sums: np.ndarray
 
 
-def _runs(units: Units, rule: Rule) -> _Runs:
-    """Runs of neighbouring windows with one seed: first window, number of windows, seed."""
+def _runs(units: Units, rule: Rule, length: int) -> _Runs:
+    """Runs of neighbouring windows with one seed of ``length`` units: first window, number of windows, seed."""
     size, none = len(units.values) - rule.window + 1, np.empty(0, np.int64)
     sums = prefix_sums(units.values)
     if size <= 0:
         return _Runs(none, none, none, sums)
-    at = np.arange(len(units.values) - rule.seed + 1)
-    least, width, reach = span_hashes(sums, at, at + rule.seed).view(np.int64), rule.window - rule.seed + 1, 1
+    at = np.arange(len(units.values) - length + 1)
+    least, width, reach = span_hashes(sums, at, at + length).view(np.int64), rule.window - length + 1, 1
     while 2 * reach <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     least = np.minimum(least[:size], least[width - reach : width - reach + size])
@@ -97,6 +98,16 @@ def _one_by_one(runs: _Runs, chosen: np.ndarray) -> _Runs:
     return _Runs(np.repeat(runs.first[chosen], count) + offset, np.ones(len(offset), np.int64), np.repeat(runs.seed[chosen], count), runs.sums)
 
 
+def _touched(runs: _Runs, others: _Runs, chosen: np.ndarray) -> _Runs:
+    """The runs that share a window with the chosen others."""
+    change = np.zeros(int(runs.first[-1] + runs.count[-1]) + 1 if len(runs.first) else 1, np.int32)
+    np.add.at(change, others.first[chosen], 1)
+    np.add.at(change, (others.first + others.count)[chosen], -1)
+    before = np.concatenate([[0], np.cumsum(np.cumsum(change) > 0)])
+    touched = before[runs.first + runs.count] > before[runs.first]
+    return _Runs(*(x[touched] for x in runs[:3]), runs.sums)
+
+
 def _keys(runs: _Runs, rule: Rule) -> np.ndarray:
     return span_hashes(runs.sums, runs.first, runs.first + runs.count + rule.window - 1).view(np.int64)
 
@@ -131,7 +142,7 @@ def _seeds_of_blocks(rule: Rule):
 
         for rows, data, bounds in pieces(batches):
             units = rule.units(data, bounds)
-            runs = _runs(units, rule)
+            runs = _runs(units, rule, rule.seed)
             text = units.text[runs.first]
             held.append((runs.seed, rows.column(2).to_numpy()[text], _ids(rows)[text]))
             size += len(text)
@@ -172,9 +183,9 @@ def _fragments(rule: Rule):
         known, frequent, held, datas = np.sort(seed), np.unique(seed[often]), [], []
         for rows, data, bounds in pieces(texts.to_batches()):
             units, ids = rule.units(data, bounds), _ids(rows)
-            runs = _runs(units, rule)
+            runs = _runs(units, rule, rule.seed)
             alone, shared = _known(runs.seed, frequent), _known(runs.seed, known)
-            for own, is_alone in ((_Runs(*(x[shared & ~alone] for x in runs[:3]), runs.sums), False), (_one_by_one(runs, alone), True)):
+            for own, is_alone in ((_touched(_runs(units, rule, rule.route), runs, shared & ~alone), False), (_one_by_one(runs, alone), True)):
                 key, last = _keys(own, rule), own.first + own.count + rule.window - 2
                 held.append((
                     key if is_alone else own.seed, key, ids[units.text[own.first]], own.seed if is_alone else np.zeros(len(key), np.int64),
@@ -235,9 +246,11 @@ def _sources(rule: Rule):
 def _covered(units: Units, ids: np.ndarray, answers: dict[str, np.ndarray], rule: Rule) -> np.ndarray:
     """Which units lie in a window that an earlier document has; ``answers`` are sorted by key."""
     change = np.zeros(len(units.values) + 1, np.int64)
-    runs = _runs(units, rule)
-    alone = _known(runs.seed, answers["alone"])
-    for own in (_Runs(*(x[~alone] for x in runs[:3]), runs.sums), _one_by_one(runs, alone)):
+    parts = [_runs(units, rule, rule.route)]
+    if len(answers["alone"]):
+        runs = _runs(units, rule, rule.seed)
+        parts.append(_one_by_one(runs, _known(runs.seed, answers["alone"])))
+    for own in parts:
         key = _keys(own, rule)
         low, high = np.searchsorted(answers["key"], key), np.searchsorted(answers["key"], key, "right")
         found = np.flatnonzero(high > low)

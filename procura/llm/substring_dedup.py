@@ -99,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, frequent: int =
         removed = np.bincount(units.text, gone, rows.num_rows).astype(np.int64)
         return pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(edges)), pa.array(removed), pa.array(kept, pa.binary())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    found = mark_repeats(docs, Rule(words, window, max(1, window // 3), smallest_documents, frequent), report, "doc_id long, n_words long, n_removed long, kept binary")
+    found = mark_repeats(docs, Rule(words, window, max(1, window // 3), max(1, window // 3), smallest_documents, frequent), report, "doc_id long, n_words long, n_removed long, kept binary")
     return found.withColumn("kept", F.col("kept").cast("string"))
 
 
