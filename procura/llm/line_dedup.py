@@ -9,30 +9,31 @@ byte with the first one, and the later copies are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.llm.columns import document_key, read_table
 from procura.operators.ordering import materialise
 
 
+def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that is worked out once per row, even if functions over array elements refer to it again and again."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _chunked(docs: DataFrame) -> DataFrame:
     """Adds ``chunks``: the lines of ``text`` as arrays of consecutive lines, two or more each where the text has as many."""
-    lines = docs.withColumn("lines", F.split("text", "\n", -1))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    rolled = hashed.withColumn(
-        "rolls", F.transform("hashes", lambda h, i: F.xxhash64(F.when(i > 0, F.element_at("hashes", F.greatest(i, F.lit(1)))), h))
-    )
+    lines = _computed(docs, "lines", F.split("text", "\n", -1))
+    hashed = _computed(lines, "hashes", F.transform("lines", lambda x: F.xxhash64(x)))
+    # The roll of a line covers it and the next one; the last line's covers only itself.
+    rolled = _computed(hashed, "rolls", F.zip_with("hashes", F.slice("hashes", 2, F.greatest(F.size("lines"), F.lit(1))), lambda a, b: F.xxhash64(a, b)))
     roll = F.col("rolls")
     inner = F.filter(F.sequence(F.lit(1), F.size("lines") - 3), lambda i: (roll[i] < roll[i - 1]) & (roll[i] < roll[i + 1]))
-    cut = rolled.withColumn(
-        "ends",
-        F.concat(F.when(F.size("lines") >= 4, inner).otherwise(F.array().cast("array<int>")), F.array(F.size("lines") - 1)),
-    )
+    ends = F.concat(F.when(F.size("lines") >= 4, inner).otherwise(F.array().cast("array<int>")), F.array(F.size("lines") - 1))
+    cut = _computed(rolled, "ends", ends)
     start = lambda j: F.when(j > 0, F.element_at("ends", F.greatest(j, F.lit(1))) + 1).otherwise(F.lit(0))
-    return cut.withColumn(
-        "chunks", F.transform("ends", lambda e, j: F.slice("lines", start(j) + 1, e - start(j) + 1))
-    ).drop("lines", "hashes", "rolls", "ends")
+    chunks = F.transform("ends", lambda e, j: F.slice("lines", start(j) + 1, e - start(j) + 1))
+    return _computed(cut, "chunks", F.when(F.col("text").isNotNull(), chunks)).drop("lines", "hashes", "rolls", "ends")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -43,10 +44,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A null text stays null with 0 lines; a text whose lines are all copies becomes empty.  Rows equal in doc_id and
     text count as one document and all stay as they are; a chunk repeated inside one document is removed too."""
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    others = [F.col(f"`{c}`") for c in columns if c not in ("doc_id", "text")]
-    packed = docs.select(
-        "doc_id", "text", F.struct(F.lit(True), *others).alias("others"), document_key().alias("key")
-    )
+    others = {c: f"column_{i}" for i, c in enumerate(columns) if c not in ("doc_id", "text")}  # free of clashes
+    packed = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(own) for c, own in others.items()], document_key().alias("key"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "no")
     chunks = (
         _chunked(packed.select("doc_id", "text", "key"))
@@ -65,16 +64,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("place.key").alias("key"))
         .agg(F.collect_set("place.no").alias("gone"))
     )
-    left = _chunked(packed.join(gone, "key", "left"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), F.col("gone"))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.flatten(F.transform(kept, lambda j: F.col("chunks")[j])), "\n")
-    )
-    removed = F.coalesce(F.aggregate("gone", F.lit(0), lambda n, j: n + F.size(F.col("chunks")[j])), F.lit(0))
-    return left.select(
-        *[text.alias(c) if c == "text" else F.col(c) if c == "doc_id" else F.col(f"others.`{c}`") for c in columns],
-        F.coalesce(F.size(F.flatten("chunks")), F.lit(0)).cast("long").alias("n_lines"),
-        removed.cast("long").alias("n_removed"),
+    joined = packed.join(gone, "key", "left")
+    cut = _chunked(joined.withColumn("whole", F.col("text")).withColumn("text", F.when(F.col("gone").isNotNull(), F.col("text"))))
+    kept = F.filter("chunks", lambda chunk, j: ~F.array_contains("gone", j))
+    removed = F.aggregate("gone", F.lit(0), lambda n, j: n + F.size(F.col("chunks")[j]))
+    text = F.when(F.col("gone").isNull(), F.col("whole")).otherwise(F.array_join(F.flatten(kept), "\n"))
+    return cut.select(
+        *[text.alias(c) if c == "text" else F.col(others.get(c, c)).alias(c) for c in columns],
+        F.when(F.col("whole").isNull(), 0).otherwise(F.size(F.split("whole", "\n", -1))).cast("long").alias("n_lines"),
+        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
     )
 
 
