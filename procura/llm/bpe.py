@@ -23,7 +23,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: A run of other characters with the space before it; white space before it up to the last character; the rest.
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: Words remembered by a task; beyond that it starts a new table, which costs time but changes no result.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 200_000
+BATCH_ROWS = 256
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -35,6 +36,7 @@ def _byte_of_char() -> dict[str, int]:
 
 class _Encoder:
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         import numpy as np
         from tokenizers import Tokenizer
 
@@ -63,6 +65,12 @@ class _Encoder:
         return b"".join(map(self.table.__getitem__, words))
 
 
+def _small(batches: Iterator) -> Iterator:
+    """Batches of at most ``BATCH_ROWS`` rows, so that what a task makes from one stays small."""
+    for batch in batches:
+        yield from (batch.slice(i, BATCH_ROWS) for i in range(0, batch.num_rows, BATCH_ROWS))
+
+
 def _tokenizer_json(tokenizer_file: str | None) -> str:
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as f:
@@ -81,7 +89,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         import pyarrow as pa
 
         encoder = _Encoder(source.value)
-        for batch in batches:
+        for batch in _small(batches):
             ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -100,7 +108,7 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         spec, byte = json.loads(source.value), _byte_of_char()
         named = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
         piece = {i: b"".join(bytes([byte[c]]) if c in byte else c.encode() for c in word) for word, i in named.items()}
-        for batch in batches:
+        for batch in _small(batches):
             texts = [b"".join(map(piece.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist())).decode("utf-8", "replace") for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 

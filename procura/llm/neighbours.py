@@ -41,17 +41,20 @@ def _search(queries, rows, k: int, visited: float):
         directions, offsets = random.normal(size=(unit.shape[1], DIRECTIONS)), random.random(DIRECTIONS)
         filed = np.floor(vectors / lengths[:, None] @ directions / STEP + offsets)
         buckets, bucket = np.unique(filed, axis=0, return_inverse=True)
-        order, sizes = np.argsort(bucket.ravel(), kind="stable"), np.bincount(bucket.ravel())
-        starts = np.cumsum(sizes) - sizes
+        bucket, sizes = bucket.ravel(), np.bincount(bucket.ravel())
         for i, place in enumerate(unit @ directions / STEP + offsets):
             away = np.maximum(np.maximum(buckets - place, place - buckets - 1), 0)
-            by_distance = np.argsort((away * away).sum(axis=1), kind="stable")
+            by_distance = np.argsort(np.einsum("ij,ij->i", away, away))
             enough = np.searchsorted(np.cumsum(sizes[by_distance]), max(visited * len(ids), k + 1)) + 1
-            for b in by_distance[:enough]:
-                seen[i, order[starts[b] : starts[b] + sizes[b]]] = True
+            visit = np.zeros(len(sizes), bool)
+            visit[by_distance[:enough]] = True
+            seen[i] |= visit[bucket]
     found = []
     for i, query in enumerate(query_ids):
         near = np.flatnonzero(seen[i] & (ids != query))
+        if len(near) > k:  # a fast product leaves few; these are scored alike, wherever they stand, so that ties are ties
+            rough = vectors[near] @ wanted[i] / lengths[near]
+            near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * np.linalg.norm(wanted[i])]
         scores = (vectors[near] * wanted[i]).sum(axis=1) / (lengths[near] * np.linalg.norm(wanted[i]))
         best = np.lexsort((ids[near], -scores))[:k]
         found.append((np.full(len(best), query), ids[near][best], scores[best]))
