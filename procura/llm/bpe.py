@@ -20,10 +20,11 @@ from procura.llm.columns import read_table
 
 #: White space as the tokenizer's split pattern knows it (Unicode's White_Space property).
 SPACE = "\t-\r \x85\xa0  -     　"
-#: A run of other characters with the space before it; white space before it up to the last character; the rest.
-WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+#: Letters before a punctuation mark, where the tokenizer always cuts; or a run of characters other than white space; both
+#: with the space before them.  White space before a word goes up to the last character; then the rest.
+WORD = re.compile(rf" ?[^\W\d_]++(?=[.,;:!?])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: Words remembered by a task; beyond that it starts a new table, which costs time but changes no result.
-TABLE_WORDS = 200_000
+TABLE_WORDS = 500_000
 BATCH_ROWS = 256
 
 
