@@ -90,13 +90,6 @@ def orders_as_of(orders: DataFrame, updates: DataFrame, as_of: str = "2024-08-15
     return published(upsert_order_updates(known_orders, known_updates))
 
 
-def merge_into_table(spark, table_path: str, updates: DataFrame, out_path: str) -> DataFrame:
-    """Reads a stored order state, merges ``updates`` and writes the next version to ``out_path``."""
-    state = spark.read.parquet(table_path)
-    apply_updates(state, updates).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
 _UPSERT_CTES = """
 , u as (select distinct * from po_updates),
 a as (select u.*, c.loaded_at as row_loaded_at from u join (select distinct po_id, loaded_at from current_orders) c

@@ -10,7 +10,6 @@ those sums reach the driver, which solves the 7 x 7 system.
 
 from __future__ import annotations
 
-import logging
 
 import numpy as np
 from pyspark import StorageLevel
@@ -21,7 +20,6 @@ from procura.functions.keys import category_key, supplier_key
 from procura.operators.current import current_orders
 from procura.operators.joins import bounded_broadcast
 
-log = logging.getLogger(__name__)
 
 FEATURES = ["intercept", "underperformer", "multiplier", "lead_days", "electronics", "packaging", "mro_supplies"]
 # Category keys with their own indicator; raw materials is the baseline.
@@ -79,8 +77,7 @@ def fit_logit(grouped: DataFrame, max_iter: int = 100, tol: float = 1e-10) -> np
         beta = beta + step
         if np.max(np.abs(step)) < tol:
             return beta
-    log.warning("logistic regression stopped after %d Newton steps without converging", max_iter)
-    return beta
+    raise RuntimeError(f"the logistic regression did not converge in {max_iter} Newton steps")
 
 
 def grouped_training_rows(rows: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from procura.session import list_versions
 from procura.sources import schemas
+from procura.sources.schemas import PURCHASE_ORDERS
 
 
 def read_order_stream(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
@@ -25,14 +28,30 @@ def read_update_stream(spark: SparkSession, landing_dir: str, max_files: int | N
     return reader.parquet(landing_dir)
 
 
-def distinct_rows(rows: DataFrame, delay: str) -> DataFrame:
-    """Drops identical rows across batches, keeping state only within ``delay`` of the newest loaded_at.
-
-    Watermarks need a zoned timestamp, so ``loaded_at`` (no zone) is read as
-    UTC into a helper column that takes part in the deduplication key."""
-    keyed = rows.withColumn("_event_time", F.to_utc_timestamp(F.col("loaded_at").cast("timestamp"), "UTC"))
-    deduped = keyed.withWatermark("_event_time", delay).dropDuplicates(rows.columns + ["_event_time"])
-    return deduped.drop("_event_time")
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of every completed batch in ``table_dir`` (of those before ``before``, if given)."""
+    done = [n for n in list_versions(spark, table_dir, "batch") if before is None or n < before]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_dir}/batch={n}" for n in done])
+
+
+def store_new_rows(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Stores the rows of a batch that no earlier batch has, each once, and returns them.
+
+    Only stored rows within the batch's range of ``loaded_at`` are compared, since a re-sent row repeats its value.  Rows
+    are never too late.  A batch that runs again replaces its own rows."""
+    spark, schema = batch.sparkSession, PURCHASE_ORDERS
+    batch = batch.select(*schema.fieldNames()).persist()
+    try:
+        low, high = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        stored = read_batches(spark, table_dir, schema, before=int(batch_id))
+        known = stored.where(F.col("loaded_at").between(F.lit(low), F.lit(high))) if low is not None else stored
+        path = f"{table_dir}/batch={int(batch_id)}"
+        batch.subtract(known).write.mode("overwrite").parquet(path)
+    finally:
+        batch.unpersist()
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

@@ -1,11 +1,9 @@
 """Continuous ingest of landed order files into the order table, exactly once.
 
-Identical re-sent rows are dropped by streaming deduplication on all
-columns.  Files arrive in ``loaded_at`` order and a re-send repeats its
-``loaded_at``, so a watermark on ``loaded_at`` bounds the deduplication
-state without letting a copy through; later versions of an order differ in
-``loaded_at`` and are kept.  The file sink commits each batch in its own log,
-so a restart neither loses nor repeats rows.
+Each batch keeps the rows that no earlier batch has stored, so an identical
+re-send is dropped and a file that lands late is kept whole.  Later versions of an
+order differ in ``loaded_at`` and are kept.  A batch writes its own folder, which a
+replay after a stop replaces: a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -13,25 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procura.sources.schemas import PURCHASE_ORDERS
-from procura.streaming.common import distinct_rows, read_order_stream, run_available
+from procura.streaming.common import read_batches, read_order_stream, run_available, store_new_rows
 
 
-def ingest_orders(
-    spark: SparkSession,
-    landing_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    dedup_delay: str = "1 day",
-    max_files: int | None = None,
-):
+def ingest_orders(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files: int | None = None):
     """Processes every order file now in ``landing_dir`` into ``table_dir`` and stops."""
-    rows = read_order_stream(spark, landing_dir, max_files)
-    deduped = distinct_rows(rows, dedup_delay)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_new_rows(batch, batch_id, table_dir)
+
     query = (
-        deduped.writeStream.format("parquet")
-        .option("path", table_dir)
+        read_order_stream(spark, landing_dir, max_files)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -39,5 +31,5 @@ def ingest_orders(
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested order table (only files committed by the sink's log)."""
-    return spark.read.schema(PURCHASE_ORDERS).parquet(table_dir)
+    """The ingested order table (completed batches only)."""
+    return read_batches(spark, table_dir, PURCHASE_ORDERS)

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from procura.operators.quality import DEFAULT_RULES, rule_predicates, violations
-from procura.sources.schemas import PURCHASE_ORDERS
-from procura.streaming.common import distinct_rows, read_order_stream, run_available
+from procura.streaming.common import read_batches, read_order_stream, run_available, store_new_rows
+
+COUNTS = T.StructType([T.StructField("rule", T.StringType()), T.StructField("violations", T.LongType())])
 
 
 def batch_violations(rows: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
@@ -28,18 +30,17 @@ def monitor_quality(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    dedup_delay: str = "1 day",
     max_files: int | None = None,
 ):
     """Processes every order file now in ``landing_dir``, adding its violation counts, and stops."""
     rows = read_order_stream(spark, landing_dir, max_files)
-    deduped = distinct_rows(rows, dedup_delay)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        batch_violations(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={int(batch_id)}")
+        new = store_new_rows(batch, batch_id, f"{out_dir}/rows")
+        batch_violations(new).write.mode("overwrite").parquet(f"{out_dir}/violations/batch={int(batch_id)}")
 
     query = (
-        deduped.writeStream.foreachBatch(count)
+        rows.writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -50,10 +51,8 @@ def monitor_quality(
 def violation_totals(spark: SparkSession, out_dir: str, rules=DEFAULT_RULES) -> DataFrame:
     """One row per rule: violations summed over every processed batch."""
     all_rules = spark.createDataFrame([(r,) for r in rules], "rule string")
-    try:
-        counts = spark.read.parquet(out_dir).groupBy("rule").agg(F.sum("violations").alias("violations"))
-    except Exception:
-        counts = spark.createDataFrame([], "rule string, violations bigint")
+    written = read_batches(spark, f"{out_dir}/violations", COUNTS)
+    counts = written.groupBy("rule").agg(F.sum("violations").alias("violations"))
     return all_rules.join(counts, "rule", "left").select(
         "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
     )
