@@ -52,6 +52,24 @@ def ratio_decimal_half_even(num: Column, den: Column, places: int, num_places: i
     return F.when(d != 0, F.bround(n / d, places).cast("double") + F.lit(0.0))
 
 
+def fraction_half_even(num: Column, den: Column, places: int) -> Column:
+    """Whole number num over whole number den, rounded half to even on the exact fraction; null unless den > 0.
+
+    Works in the type of its arguments: bigint for small numbers, decimal(38,0) for products of large counts."""
+    scaled = F.abs(num) * F.lit(10**places)
+    quotient = F.call_function("div", scaled, den)
+    rest = scaled - quotient * den
+    up = (rest * 2 > den) | ((rest * 2 == den) & (quotient % 2 == 1))
+    whole = (quotient + up.cast("int")).cast("double") * F.signum(num.cast("double"))
+    return F.when(den > 0, whole / F.lit(float(10**places)) + F.lit(0.0))
+
+
+def quotient_change(first: tuple[Column, Column], second: tuple[Column, Column], places: int) -> Column:
+    """c / d - a / b for the (sum, count) pairs first = (a, b) and second = (c, d), rounded half to even."""
+    (a, b), (c, d) = ([x.cast("decimal(38,0)") for x in pair] for pair in (first, second))
+    return fraction_half_even(c * b - a * d, b * d, places)
+
+
 def sum_to_double(c: Column) -> Column:
     """An exact decimal sum as a double, 0 when there were no values."""
     return F.coalesce(c, F.lit(0)).cast("double") + F.lit(0.0)

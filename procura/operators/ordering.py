@@ -5,7 +5,7 @@ partition.  Here rows are range-partitioned on the sort key instead: each
 partition computes its local running values, a tiny table of per-partition
 totals (one row per partition) is turned into offsets, and the offsets are
 broadcast back.  Range partitioning never splits equal keys, so ranks with
-ties stay exact.  The broadcast side has exactly ``num_partitions`` rows.
+ties stay exact.  The broadcast side has one row per partition.
 Building the result runs one job, which writes the range-partitioned rows to
 the checkpoint folder.
 """
@@ -29,10 +29,6 @@ def materialise(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
-def _num_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_global_order(
     df: DataFrame,
     order: list[Column],
@@ -41,7 +37,6 @@ def with_global_order(
     row_number: str | None = None,
     rank_order: list[Column] | None = None,
     rank: str | None = None,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Adds global running values over ``order``.
 
@@ -53,13 +48,15 @@ def with_global_order(
     """
     running_sums = running_sums or {}
     max_before = max_before or {}
-    n = num_partitions or _num_partitions(df)
     # Equal rank keys must share a partition, so ranks partition on their own key.
     split_on = rank_order if (rank and rank_order) else order
     # Range bounds come from a sample whose rows depend on arrival order, so the
     # partition ids are materialised once (a reliable checkpoint in the shared
     # checkpoint folder) and both the local pass and the totals read the same copy.
-    ranged = materialise(df.repartitionByRange(n, *split_on).withColumn("_pid", F.spark_partition_id()))
+    # Without a fixed number, adaptive execution joins neighbouring small ranges,
+    # so a small table ends in a few partitions whatever the shuffle setting is.
+    # Writing the checkpoint reads the shuffle files again, not the input, so no cache is needed.
+    ranged = df.repartitionByRange(*split_on).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
 
     local = Window.partitionBy("_pid").orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

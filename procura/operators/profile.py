@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.functions import sql_text as S
@@ -10,6 +10,7 @@ from procura.functions.numeric import nan_to_null, to_decimal
 from procura.operators.current import current_orders
 from procura.operators.enrich import with_delivery_metrics
 from procura.operators.ordering import with_global_order
+from procura.operators.rollups import current_kpi_inputs
 from procura.sources.schemas import ORDER_COLUMNS
 
 
@@ -102,11 +103,13 @@ def update_feed_lag_report(updates: DataFrame, late_hours: int = 24) -> DataFram
     happened later.  The running maximum over update_id order is computed
     with range partitions, not a single-partition window."""
     rows = updates.dropDuplicates()
-    lag_seconds = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("updated_at").cast("timestamp")
-    )
+    # Subtracting times without a zone gives the same lag in every session time zone.
+    lag = F.col("received_at") - F.col("updated_at")
+    seconds = F.lit(0)
+    for unit, length in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)):
+        seconds = seconds + F.extract(F.lit(unit), lag).cast("decimal(18,6)") * length
     with_prev = with_global_order(
-        rows.select("update_id", "update_type", "updated_at", lag_seconds.alias("lag_us")),
+        rows.select("update_id", "update_type", "updated_at", (seconds * 1_000_000).cast("bigint").alias("lag_us")),
         order=[F.col("update_id").asc()],
         max_before={"prev_max": F.col("updated_at")},
     )
@@ -123,39 +126,36 @@ def reconcile_rollups(orders: DataFrame) -> DataFrame:
 
     One row per rollup with its order count and spend, the fact's, and
     ``balanced``: counts equal and spends within half a cent per rollup row."""
-    from procura.operators.rollups import monthly_trends, supplier_kpis
-
-    enriched = with_delivery_metrics(current_orders(orders), keep_exact_value=True)
-    fact = enriched.agg(
-        F.count(F.lit(1)).alias("fact_orders"),
-        F.coalesce(F.sum("total_value_dec"), F.lit(0)).alias("fact_spend_dec"),
+    cells = current_kpi_inputs(orders).groupBy("supplier_key", "po_month", "category_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_value_dec").alias("spend")
     )
-
-    def summary(name: str, df: DataFrame, count_col: str) -> DataFrame:
-        return df.agg(
-            F.lit(name).alias("rollup"),
-            F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint").alias("rollup_orders"),
-            F.coalesce(F.sum(F.col("total_spend").cast("decimal(30,2)")), F.lit(0)).alias("rollup_spend_dec"),
-            F.count(F.lit(1)).alias("rollup_rows"),
-        )
-
-    rollups_ = summary("supplier_scorecard", supplier_kpis(orders), "total_orders").unionByName(
-        summary("monthly_trends", monthly_trends(orders), "order_count")
+    # One pass over the small cell table gives the rows of both rollups and the fact's total.
+    rows = cells.groupingSets([["supplier_key"], ["po_month", "category_key"], []], "supplier_key", "po_month", "category_key").agg(
+        F.grouping_id().alias("level"), F.sum("n").alias("n"), F.coalesce(F.sum("spend"), F.lit(0)).alias("spend")
     )
-    fact_orders = fact.select("fact_orders").scalar()
-    fact_spend = fact.select("fact_spend_dec").scalar()
-    out = rollups_.select(
-        "rollup",
-        "rollup_orders",
-        fact_orders.cast("bigint").alias("fact_orders"),
-        F.col("rollup_spend_dec").cast("double").alias("rollup_spend"),
-        fact_spend.cast("double").alias("fact_spend"),
-        (
-            (F.col("rollup_orders") == fact_orders)
-            & (F.abs(F.col("rollup_spend_dec") - fact_spend) <= F.col("rollup_rows") * F.lit(0.005))
-        ).alias("balanced"),
+    by_supplier = (F.col("level") == 3) & F.col("supplier_key").isNotNull()
+    by_month = (F.col("level") == 4) & F.col("po_month").isNotNull() & F.col("category_key").isNotNull()
+
+    def totals(kept: Column) -> list[Column]:
+        spend = F.coalesce(F.sum(F.when(kept, F.col("spend"))), F.lit(0)).cast("decimal(30,2)")
+        return [F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).alias("orders"), spend.alias("spend"), F.count_if(kept).alias("rows")]
+
+    summed = rows.agg(
+        F.struct(*totals(F.col("level") == 7)).alias("fact"),
+        F.array(
+            F.struct(F.lit("supplier_scorecard").alias("rollup"), *totals(by_supplier)),
+            F.struct(F.lit("monthly_trends").alias("rollup"), *totals(by_month)),
+        ).alias("rollups"),
+    ).select("fact", F.explode("rollups").alias("r"))
+    gap = F.abs(F.col("r.spend") - F.col("fact.spend"))
+    return summed.select(
+        "r.rollup",
+        F.col("r.orders").alias("rollup_orders"),
+        F.col("fact.orders").alias("fact_orders"),
+        F.col("r.spend").cast("double").alias("rollup_spend"),
+        F.col("fact.spend").cast("double").alias("fact_spend"),
+        ((F.col("r.orders") == F.col("fact.orders")) & (gap <= F.col("r.rows") * F.lit("0.005").cast("decimal(4,3)"))).alias("balanced"),
     )
-    return out
 
 
 ORDER_PROFILE_SQL = S.with_clause(S.CURRENT) + """

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from procura.functions import sql_text as S
 from procura.functions.dates import month_label
 from procura.functions.keys import supplier_key
-from procura.functions.numeric import half_even, nan_to_null, ratio_half_even
+from procura.functions.numeric import fraction_half_even, half_even, nan_to_null, ratio_half_even
 from procura.operators.current import current_orders
 from procura.operators.joins import bounded_broadcast
 
@@ -59,6 +59,13 @@ def with_supplier_and_season(cur: DataFrame, master: DataFrame, seasons: DataFra
     return j.withColumn("_known", F.coalesce("_known", F.lit(False)))
 
 
+def _mean_delay_days(peak_months=PEAK_MONTHS) -> Column:
+    """Mean days that a delayed order is late, by supplier flag and month."""
+    base = F.when(F.col("_flagged"), _dec(FLAGGED_MEAN_DELAY)).otherwise(_dec(OTHER_MEAN_DELAY))
+    peak = F.month("po_date").isin([int(x) for x in peak_months])
+    return base + F.when(peak, _dec(PEAK_EXTRA_DELAY)).otherwise(_dec("0"))
+
+
 def risk_columns(peak_months=PEAK_MONTHS) -> dict[str, Column]:
     """Exact p_delay, p_late and expected days late; null without a supplier or order month."""
     r = nan_to_null(F.col("_r")).cast(_RATE)
@@ -67,55 +74,64 @@ def risk_columns(peak_months=PEAK_MONTHS) -> dict[str, Column]:
     one = _dec("1", "decimal(1,0)")
     p_delay = F.when(valid & (m != 0), (one - F.least(one, r / m)).cast(_PROB))
     p_late = (p_delay + _dec(NOT_DELAYED_LATE_SHARE) * (one - p_delay)).cast(_PROB)
-    base = F.when(F.col("_flagged"), _dec(FLAGGED_MEAN_DELAY)).otherwise(_dec(OTHER_MEAN_DELAY))
-    days = base + F.when(F.month("po_date").isin([int(x) for x in peak_months]), _dec(PEAK_EXTRA_DELAY)).otherwise(
-        _dec("0")
-    )
-    return {"_p_delay": p_delay, "_p_late": p_late, "_exp_days": (p_delay * days).cast("decimal(18,14)")}
-
-
-def scored_orders(orders: DataFrame, master: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Current orders with the exact risk columns."""
-    cur = with_supplier_and_season(current_orders(orders), master, seasons)
-    return cur.withColumns(risk_columns())
+    return {"_p_delay": p_delay, "_p_late": p_late, "_exp_days": (p_delay * _mean_delay_days(peak_months)).cast("decimal(18,14)")}
 
 
 def late_risk(orders: DataFrame, master: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Every current order with p_delay, p_late and expected_days_late to 4 places."""
-    scored = scored_orders(orders, master, seasons)
+    """Every current order with p_delay, p_late and expected_days_late to 4 places.
+
+    With q = min(m, r), the values are (m - q) / m, (m - 0.6 q) / m and days * (m - q) / m.  They are
+    rounded once, as fractions of whole numbers, so that exact ties go to the even side.  All are null
+    without a supplier, an order month or a positive multiplier."""
+    scored = with_supplier_and_season(current_orders(orders), master, seasons)
+    r, m = (F.round(nan_to_null(F.col(c)) * 10000).cast("bigint") for c in ("_r", "_m"))
+    known = F.col("_known") & F.col("po_date").isNotNull() & r.isNotNull()
+    gap = m - F.least(m, r)
+    late_tenths = m * 10 - F.least(m, r) * int(10 * (1 - float(NOT_DELAYED_LATE_SHARE)))
+    day_tenths = (_mean_delay_days() * 10).cast("bigint")
     return scored.select(
         "po_id",
         "loaded_at",
-        half_even(F.col("_p_delay"), 4).alias("p_delay"),
-        half_even(F.col("_p_late"), 4).alias("p_late"),
-        half_even(F.col("_exp_days"), 4).alias("expected_days_late"),
+        F.when(known, fraction_half_even(gap, m, 4)).alias("p_delay"),
+        F.when(known, fraction_half_even(late_tenths, m * 10, 4)).alias("p_late"),
+        F.when(known, fraction_half_even(gap * day_tenths, m * 10, 4)).alias("expected_days_late"),
     )
 
 
-def _open_scored(orders: DataFrame, master: DataFrame, seasons: DataFrame) -> DataFrame:
-    scored = scored_orders(orders, master, seasons)
-    return scored.filter(F.col("actual_delivery_date").isNull() & F.col("_known") & F.col("po_date").isNotNull())
+def _scored_months(rows: DataFrame, master: DataFrame, seasons: DataFrame, *measures: Column) -> DataFrame:
+    """``measures`` of order rows per supplier and order month, with the risk columns of each pair.
+
+    Risk depends on these two alone, so the rows are summed before they meet the master: the join
+    never gathers the orders of a large supplier in one task."""
+    months = rows.filter(F.col("po_date").isNotNull()).groupBy(
+        supplier_key("supplier_id").alias("supplier_id"), F.trunc("po_date", "month").alias("po_date")
+    )
+    scored = with_supplier_and_season(months.agg(F.count(F.lit(1)).alias("_n"), *measures), master, seasons)
+    return scored.filter("_known").withColumns(risk_columns())
 
 
 def open_order_risk(orders: DataFrame, master: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per supplier: open orders, expected number of them arriving late and expected late days."""
-    open_ = _open_scored(orders, master, seasons)
+    open_ = _scored_months(current_orders(orders).filter(F.col("actual_delivery_date").isNull()), master, seasons)
+    n = F.col("_n").cast("decimal(15,0)")
     return open_.groupBy(F.col("_key").alias("supplier_id")).agg(
-        F.count(F.lit(1)).alias("open_orders"),
-        F.sum("_p_late").cast("double").alias("expected_late_orders"),
-        F.sum("_exp_days").cast("double").alias("expected_days_late"),
+        F.sum("_n").alias("open_orders"),
+        F.sum(n * F.col("_p_late")).cast("double").alias("expected_late_orders"),
+        F.sum(n * F.col("_exp_days")).cast("double").alias("expected_days_late"),
     )
 
 
 def open_exposure_by_country(orders: DataFrame, master: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per supplier country: open orders, their value and the value expected to arrive late."""
-    open_ = _open_scored(orders, master, seasons)
     value = (nan_to_null(F.col("unit_cost")).cast("decimal(20,2)") * F.col("quantity").cast("decimal(10,0)")).cast(
         "decimal(18,2)"
     )
-    open_ = open_.withColumn("_value", value).filter(F.col("_value").isNotNull())
-    return open_.groupBy(F.col("_country").alias("country_of_origin")).agg(
-        F.count(F.lit(1)).alias("open_orders"),
+    open_ = current_orders(orders).filter(F.col("actual_delivery_date").isNull()).withColumn("_value", value)
+    months = _scored_months(
+        open_.filter(F.col("_value").isNotNull()), master, seasons, F.sum("_value").cast("decimal(20,2)").alias("_value")
+    )
+    return months.groupBy(F.col("_country").alias("country_of_origin")).agg(
+        F.sum("_n").alias("open_orders"),
         half_even(F.sum("_value"), 2).alias("open_value"),
         half_even(F.sum(F.col("_value") * F.col("_p_late")), 2).alias("expected_late_value"),
     )
@@ -123,17 +139,17 @@ def open_exposure_by_country(orders: DataFrame, master: DataFrame, seasons: Data
 
 def late_risk_calibration(orders: DataFrame, master: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per order month: mean predicted p_late against the observed share of late deliveries."""
-    scored = scored_orders(orders, master, seasons).filter(
-        F.col("_known")
-        & F.col("po_date").isNotNull()
-        & F.col("promised_delivery_date").isNotNull()
-        & F.col("actual_delivery_date").isNotNull()
+    delivered = current_orders(orders).filter(
+        F.col("promised_delivery_date").isNotNull() & F.col("actual_delivery_date").isNotNull()
     )
-    late = (F.col("actual_delivery_date") > F.col("promised_delivery_date")).cast("int")
-    return scored.groupBy(month_label("po_date").alias("po_month")).agg(
-        F.count(F.lit(1)).alias("scored_orders"),
-        (F.sum("_p_late").cast("double") / F.count("_p_late")).alias("mean_p_late"),
-        (F.sum(late).cast("double") / F.count(F.lit(1))).alias("observed_late_share"),
+    late = F.count_if(F.col("actual_delivery_date") > F.col("promised_delivery_date"))
+    months = _scored_months(delivered, master, seasons, late.alias("_late"))
+    n = F.col("_n").cast("decimal(15,0)")
+    scored = F.sum(F.when(F.col("_p_late").isNotNull(), F.col("_n")))
+    return months.groupBy(month_label("po_date").alias("po_month")).agg(
+        F.sum("_n").alias("scored_orders"),
+        (F.sum(n * F.col("_p_late")).cast("double") / scored).alias("mean_p_late"),
+        (F.sum("_late").cast("double") / F.sum("_n")).alias("observed_late_share"),
     )
 
 
@@ -173,10 +189,10 @@ def defect_band_columns(escalating_ids=ESCALATING_IDS, start: str = BAND_START)
     return {"defect_lo": lo, "defect_hi": hi, "_rate": rate}
 
 
-def banded_orders(
-    orders: DataFrame, master: DataFrame, escalating_ids=ESCALATING_IDS, start: str = BAND_START
+def with_defect_band(
+    cur: DataFrame, master: DataFrame, escalating_ids=ESCALATING_IDS, start: str = BAND_START
 ) -> DataFrame:
-    cur = current_orders(orders)
+    """Adds the defect band of each row's supplier and order date, and whether its defect rate is outside."""
     attrs = master.select(
         F.col("supplier_id").alias("_key"),
         F.col("base_defect_rate").alias("_b"),
@@ -194,7 +210,7 @@ def banded_orders(
 
 def defect_bands(orders: DataFrame, master: DataFrame, escalating_ids=ESCALATING_IDS, start: str = BAND_START) -> DataFrame:
     """Every current order with the defect band of its supplier's tier and whether it falls outside."""
-    return banded_orders(orders, master, escalating_ids, start).select(
+    return with_defect_band(current_orders(orders), master, escalating_ids, start).select(
         "po_id", "loaded_at", "defect_lo", "defect_hi", "out_of_band"
     )
 
@@ -203,9 +219,13 @@ def defect_band_breaches(
     orders: DataFrame, master: DataFrame, escalating_ids=ESCALATING_IDS, start: str = BAND_START
 ) -> DataFrame:
     """Per supplier: delivered orders checked against the band, breaches and breach share."""
-    banded = banded_orders(orders, master, escalating_ids, start).filter(F.col("out_of_band").isNotNull())
-    agg = banded.groupBy(F.col("_key").alias("supplier_id")).agg(
-        F.count(F.lit(1)).alias("checked_orders"), F.count_if("out_of_band").alias("breaches")
+    # The band depends on supplier and order date, so equal rates of a supplier's day are counted first:
+    # what meets the master are distinct (supplier, date, rate) rows, not every order of a large supplier.
+    rates = current_orders(orders).groupBy(supplier_key("supplier_id").alias("supplier_id"), "po_date", "defect_rate")
+    banded = with_defect_band(rates.agg(F.count(F.lit(1)).alias("_n")), master, escalating_ids, start)
+    agg = banded.filter(F.col("out_of_band").isNotNull()).groupBy(F.col("_key").alias("supplier_id")).agg(
+        F.sum("_n").alias("checked_orders"),
+        F.sum(F.when(F.col("out_of_band"), F.col("_n")).otherwise(F.lit(0))).alias("breaches"),
     )
     return agg.select(
         "supplier_id",

@@ -23,6 +23,8 @@ from procura.operators.joins import bounded_broadcast
 from procura.operators.ordering import materialise, with_global_order
 
 DEFAULT_SEED = 42
+# Real weights that add up to 1 are turned into whole numbers of this many parts.
+WEIGHT_UNITS = 10**15
 
 
 def sample_exact(
@@ -86,20 +88,20 @@ def assign_weighted(
 
 def fill_in_range(
     df: DataFrame, key: str, col: str, lo: Column, hi: Column, kind: str = "int", seed: int = DEFAULT_SEED,
-    salt: str = "range",
+    salt: str = "range", places: int = 2,
 ) -> DataFrame:
     """Adds ``col``, a uniform draw between the inclusive bounds ``lo`` and ``hi`` (columns, so they may
-    vary by row): an integer, a real number or a date, keyed by ``key``."""
-    return df.withColumn(col, uniform_in_range(F.col(key), lo, hi, kind, seed, salt))
+    vary by row): an integer, a real number of ``places`` decimals or a date, keyed by ``key``."""
+    return df.withColumn(col, uniform_in_range(F.col(key), lo, hi, kind, seed, salt, places))
 
 
-def uniform_in_range(key: Column, lo: Column, hi: Column, kind: str, seed: int, salt: str) -> Column:
+def uniform_in_range(key: Column, lo: Column, hi: Column, kind: str, seed: int, salt: str, places: int = 2) -> Column:
     """lo + floor(u * (hi - lo + 1)) for integers, lo + u * (hi - lo) for reals, a day offset for dates."""
     u = keyed_uniform(seed, salt, key)
     if kind == "int":
         return (lo + F.floor(u * (hi - lo + F.lit(1)))).cast("int")
     if kind == "real":
-        return lo + u * (hi - lo)
+        return F.round(lo + u * (hi - lo), places)
     if kind == "date":
         return F.date_add(lo, F.floor(u * (F.datediff(hi, lo) + F.lit(1))).cast("int"))
     raise ValueError(f"unknown kind {kind!r}")
@@ -108,10 +110,11 @@ def uniform_in_range(key: Column, lo: Column, hi: Column, kind: str, seed: int,
 def simulated_lead_days(orders: DataFrame, rules: DataFrame, seed: int = DEFAULT_SEED, salt: str = "lead") -> DataFrame:
     """One row per current po_id with a stand-in lead time drawn from its category's bounds.
 
-    Null when no rule matches or the order's current rows disagree on category."""
+    Null when no rule matches or the order's current rows disagree on category, a row without one included."""
     cur = current_orders(orders)
     per_order = cur.groupBy("po_id").agg(
-        F.count_distinct("category").alias("_n_cat"), F.min("category").alias("category")
+        (F.count_distinct("category") + F.max(F.col("category").isNull().cast("int"))).alias("_n_cat"),
+        F.min("category").alias("category"),
     )
     r = rules.select(category_key("category").alias("_cat"), "lead_days_min", "lead_days_max")
     j = per_order.withColumn("_cat", category_key("category")).join(bounded_broadcast(r), "_cat", "left")
@@ -124,6 +127,20 @@ def _bucket_bits(n_intervals: int) -> int:
     return int(min(24, max(10, math.ceil(math.log2(max(n_intervals, 1))) + 2)))
 
 
+def bucketed_intervals(ranked: DataFrame, total: Column, bits: int) -> DataFrame:
+    """Each interval [_c - _w, _c) of ``total`` once per bucket that it touches, of 2**bits equal buckets.
+
+    Buckets come from whole-number division: a boundary just below a bucket's edge stays in its bucket."""
+    c_hi, c_lo = F.col("_c").cast("decimal(38,0)"), (F.col("_c") - F.col("_w")).cast("decimal(38,0)")
+
+    def bucket(bound: Column) -> Column:
+        return F.least(F.call_function("div", bound * F.lit(2**bits), total), F.lit(2**bits - 1))
+
+    return ranked.select(
+        "_dim", c_lo.alias("_clo"), c_hi.alias("_chi"), F.explode(F.sequence(bucket(c_lo), bucket(c_hi))).alias("_b")
+    )
+
+
 def assign_by_counts(keys: DataFrame, key: str, dims: DataFrame, dim_key: str, weight: str, seed: int, salt: str,
                      out: str) -> DataFrame:
     """Each key row gets the dimension row whose interval holds its u; intervals have integer weights.
@@ -140,15 +157,7 @@ def assign_by_counts(keys: DataFrame, key: str, dims: DataFrame, dim_key: str, w
     ranked = with_global_order(dims, order=[F.col("_dim").asc()], running_sums={"_c": F.col("_w")})
     total = dims.agg(F.sum("_w").cast("decimal(38,0)")).scalar()
     bits = _bucket_bits(n_dims)
-    buckets = F.lit(2**bits).cast("decimal(38,0)")
-    c_hi = F.col("_c").cast("decimal(38,0)")
-    c_lo = (F.col("_c") - F.col("_w")).cast("decimal(38,0)")
-    # Buckets b with b / B < hi and (b + 1) / B > lo, i.e. floor(lo * B) .. floor(hi * B).
-    b_lo = F.floor(c_lo * buckets / total).cast("bigint")
-    b_hi = F.least(F.floor(c_hi * buckets / total).cast("bigint"), F.lit(2**bits - 1))
-    intervals = ranked.select(
-        "_dim", c_lo.alias("_clo"), c_hi.alias("_chi"), F.explode(F.sequence(b_lo, b_hi)).alias("_b")
-    )
+    intervals = bucketed_intervals(ranked, total, bits)
     two_x1 = (keyed_hex_int(seed, salt, F.col(key)) * 2 + 1).cast("decimal(38,0)")
     k = keys.select(F.col(key), two_x1.alias("_u2"))
     k = k.withColumn("_b", F.shiftright(F.col("_u2").cast("bigint"), 53 - bits))
@@ -181,7 +190,7 @@ def gamma_johnk(df: DataFrame, key: str, seed: int, salt: str, alpha: float, tri
     x = u1^(1/alpha), y = u2^(1/(1-alpha)) and x + y <= 1 is accepted and
     the draw is -ln(u3) * x / (x + y).  Each try succeeds with probability
     above one half, so 32 tries all fail with probability below 2**-32; the
-    draw is then null.  Tries are rows (one per key and try), so the
+    job then stops with an error.  Tries are rows (one per key and try), so the
     arithmetic runs in generated code; the first accepted try is a
     ``min`` over a struct led by the try number."""
     if not 0 < alpha < 1:
@@ -202,7 +211,9 @@ def gamma_johnk(df: DataFrame, key: str, seed: int, salt: str, alpha: float, tri
     )
     u3 = (keyed_hex_int(seed, f"{salt}-e", k).cast("double") + F.lit(0.5)) / F.lit(float(2**52))
     draw = -F.log(u3) * F.col("_first._x") / (F.col("_first._x") + F.col("_first._y"))
-    return df.join(first, key, "left").withColumn("gamma", draw).drop("_first")
+    failed = F.raise_error(F.concat(F.lit("no Gamma draw was accepted for "), k.cast("string")))
+    gamma = F.when(F.col("_first").isNull() & k.isNotNull(), failed.cast("double")).otherwise(draw)
+    return df.join(first, key, "left").withColumn("gamma", gamma).drop("_first")
 
 
 def dirichlet_weights(master: DataFrame, alpha: float = 0.8, seed: int = DEFAULT_SEED, salt: str = "dirichlet") -> DataFrame:
@@ -212,29 +223,6 @@ def dirichlet_weights(master: DataFrame, alpha: float = 0.8, seed: int = DEFAULT
     return g.select("supplier_id", (F.col("gamma") / total).alias("weight"))
 
 
-def assign_by_real_weights(keys: DataFrame, key: str, dims: DataFrame, dim_key: str, weight: str, seed: int,
-                           salt: str, out: str) -> DataFrame:
-    """As assign_by_counts, for real-valued weights: intervals [S_prev/S, S/S_total), the last closed at 1."""
-    dims = materialise(dims.filter(F.col(weight) > 0).select(F.col(dim_key).alias("_dim"), F.col(weight).alias("_w")))
-    n_dims = dims.count()
-    if n_dims == 0:
-        return keys.sparkSession.createDataFrame([], f"{key} string, {out} string")
-    ranked = with_global_order(dims, order=[F.col("_dim").asc()], running_sums={"_c": F.col("_w")},
-                               row_number="_rn")
-    total = dims.agg(F.sum("_w")).scalar()
-    bits = _bucket_bits(n_dims)
-    nb = 2**bits
-    lo = (F.col("_c") - F.col("_w")) / total
-    hi = F.when(F.col("_rn") == F.lit(n_dims), F.lit(2.0)).otherwise(F.col("_c") / total)
-    b_lo = F.greatest(F.floor(lo * nb).cast("bigint") - 1, F.lit(0))
-    b_hi = F.least(F.floor(hi * nb).cast("bigint") + 1, F.lit(nb - 1))
-    intervals = ranked.select("_dim", lo.alias("_lo"), hi.alias("_hi"), F.explode(F.sequence(b_lo, b_hi)).alias("_b"))
-    k = keys.select(F.col(key), keyed_uniform(seed, salt, F.col(key)).alias("_u"))
-    k = k.withColumn("_b", F.floor(F.col("_u") * nb).cast("bigint"))
-    j = k.join(intervals, "_b").filter((F.col("_lo") <= F.col("_u")) & (F.col("_u") < F.col("_hi")))
-    return j.select(F.col(key), F.col("_dim").alias(out))
-
-
 def dirichlet_supplier_assignment(
     orders: DataFrame, master: DataFrame, alpha: float = 0.8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -242,11 +230,11 @@ def dirichlet_supplier_assignment(
 
     Gives a Pareto-like skew of orders over suppliers for load tests; the
     supplier's weight is returned with it."""
-    # Built on the written Gamma draws; assign_by_real_weights writes its own copy of the intervals.
     weights = dirichlet_weights(master, alpha, seed)
+    # Whole-number weights keep neighbouring intervals exactly adjacent.
+    shares = weights.withColumn("share", F.greatest(F.round(F.col("weight") * WEIGHT_UNITS), F.lit(1)).cast("bigint"))
     po_ids = current_orders(orders).select("po_id").distinct()
-    assigned = assign_by_real_weights(po_ids, "po_id", weights, "supplier_id", "weight", seed, "dirichlet-pick",
-                                      "sim_supplier_id")
+    assigned = assign_by_counts(po_ids, "po_id", shares, "supplier_id", "share", seed, "dirichlet-pick", "sim_supplier_id")
     return assigned.join(weights.withColumnRenamed("supplier_id", "sim_supplier_id"), "sim_supplier_id").select(
         "po_id", "sim_supplier_id", F.col("weight").alias("supplier_weight")
     )
@@ -270,7 +258,7 @@ from (select supplier_id, {_u_sql('cohort', 'supplier_id')} as u from supplier_m
 """
 
 FILL_IN_RANGE_SQL = S.with_clause(S.CURRENT) + f"""
-, p as (select po_id, count(distinct category) as n_cat, min(category) as category from current_orders group by po_id),
+, p as (select po_id, count(distinct category) + max((category is null)::int) as n_cat, min(category) as category from current_orders group by po_id),
 r as (select *, lower(trim(regexp_replace(category, '[\\s\\xa0]+', ' ', 'g'))) as cat from category_rules)
 select p.po_id, case when n_cat <= 1 then (r.lead_days_min + floor({_u_sql('lead', 'p.po_id')}
    * (r.lead_days_max - r.lead_days_min + 1)))::int end as sim_lead_days

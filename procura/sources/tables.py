@@ -19,7 +19,6 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "mode": "FAILFAST",
     "enforceSchema": "false",
-    "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -43,10 +42,13 @@ def _check_columns(actual: T.StructType, declared: T.StructType, what: str) -> N
         raise SchemaMismatch(f"{what}: column types differ from the declared schema {wrong}")
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` as ``fmt`` ('parquet' or 'csv') with the declared ``schema``."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+               multi_line: bool = False) -> DataFrame:
+    """Read ``path`` as ``fmt`` ('parquet' or 'csv') with the declared ``schema``.
+
+    ``multi_line`` reads CSV values that hold line breaks; each file is then read whole by one task."""
     if fmt == "csv":
-        return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+        return spark.read.schema(schema).options(**CSV_READ_OPTIONS, multiLine=multi_line).csv(path)
     if fmt != "parquet":
         raise ValueError(f"unsupported format {fmt!r}")
     df = spark.read.parquet(path)
