@@ -211,3 +211,13 @@ select update_type, count(*)::bigint as updates, count(*) filter (where lag_us >
   count(*) filter (where updated_at < prev_max)::bigint as out_of_order
 from w group by update_type
 """
+
+RECONCILE_ROLLUPS_SQL = S.with_clause(S.CURRENT, S.ENRICHED) + """
+, fact as (select count(*)::bigint as n, coalesce(sum(value_dec), 0) as spend from enriched),
+s as (select coalesce(sum(value_dec), 0) as spend, count(*) as n from enriched where supplier_key is not null group by supplier_key),
+m as (select coalesce(sum(value_dec), 0) as spend, count(*) as n from enriched
+   where po_month is not null and category_key is not null group by po_month, category_key),
+r as (select 'supplier_scorecard' as rollup, coalesce(sum(n), 0)::bigint as n, coalesce(sum(spend), 0) as spend, count(*) as k from s
+   union all select 'monthly_trends', coalesce(sum(n), 0)::bigint, coalesce(sum(spend), 0), count(*) from m)
+select rollup, r.n, fact.n, r.spend::double, fact.spend::double, r.n = fact.n and abs(r.spend - fact.spend) <= 0.005 * k from r, fact
+"""

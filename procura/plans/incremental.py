@@ -2,7 +2,8 @@
 
 The store holds these tables under one folder:
 
-* ``landed/batch=<n>``: the raw order rows of each batch, append-only;
+* ``versions/batch=<n>``: the order versions of each batch, append-only and narrow: order id, load time,
+  supplier, the inputs of the KPIs and a digest of the whole row;
 * ``delta/v=<n>``: the change a batch makes to the KPI parts of the suppliers it touches;
 * ``parts/v=<n>`` and ``scorecard/v=<n>``: the additive KPI parts per supplier
   (counts and exact sums) and the scorecard built from them, one version per batch.
@@ -12,8 +13,9 @@ previous current version are subtracted and the parts of their new current
 version added.  Sums are exact decimals, so subtraction is exact, and a later
 version of an order replaces the earlier one even when it moves the order to
 another supplier.  Only suppliers named in the delta get new scorecard rows;
-the others are carried over.  Work per batch grows with the batch and the
-number of suppliers, not with the history.
+the others are carried over.  Each batch scans the versions table once, to find
+earlier versions of its orders; everything after that scan grows with the batch
+and the number of suppliers.
 
 Each version is written under its batch number, and a batch reads only
 earlier batches, so re-running a batch after a failure rewrites the same
@@ -25,22 +27,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.operators.current import current_orders
 from procura.operators.rollups import KPI_PARTS, attach_master, kpi_inputs, kpi_part_aggs, scorecard_measures
 from procura.session import list_versions
 
 
-def _parts(rows: DataFrame) -> DataFrame:
-    inputs = kpi_inputs(current_orders(rows)).filter(F.col("supplier_key").isNotNull())
-    return inputs.groupBy("supplier_key").agg(*kpi_part_aggs())
+VERSION_INPUTS = ["supplier_key", "on_time_flag", "days_late", "defect_dec", "total_value_dec", "cost_dec"]
 
 
-def _signed(parts: DataFrame, sign: int) -> DataFrame:
-    return parts.select(
-        "supplier_key", *[(F.coalesce(F.col(p), F.lit(0)) * F.lit(sign)).alias(p) for p in KPI_PARTS]
+def order_versions(batch: DataFrame) -> DataFrame:
+    """The distinct order versions of a batch, with what the scorecard needs of them.
+
+    Two 64-bit hashes of all columns, with different layouts, tell versions with equal load times apart."""
+    values = [F.col(c) for c in sorted(batch.columns)]
+    digest = F.struct(F.xxhash64(*[F.coalesce(v.cast("string"), F.lit("\0")) for v in values]).alias("a"),
+                      F.xxhash64(F.to_json(F.struct(*values))).alias("b"))
+    return kpi_inputs(batch.withColumn("digest", digest)).select("po_id", "loaded_at", "digest", *VERSION_INPUTS).dropDuplicates(
+        ["po_id", "loaded_at", "digest"]
     )
 
 
+def _delta(touched: DataFrame) -> DataFrame:
+    """KPI parts that the touched orders add to each supplier, from all their versions (``is_new``: of this batch)."""
+    latest = touched.groupBy("po_id").agg(
+        F.max("loaded_at").alias("latest"), F.max(F.when(~F.col("is_new"), F.col("loaded_at"))).alias("latest_before")
+    )
+    counted = F.col("loaded_at") == F.col("latest")
+    counted_before = ~F.col("is_new") & (F.col("loaded_at") == F.col("latest_before"))
+    sign = counted.cast("int") - F.coalesce(counted_before, F.lit(False)).cast("int")
+    changed = touched.join(latest, "po_id").withColumn("sign", sign).filter((F.col("sign") != 0) & F.col("supplier_key").isNotNull())
+    parts = changed.groupBy("supplier_key", "sign").agg(*kpi_part_aggs())
+    return _sum_parts(parts.select("supplier_key", *[(F.coalesce(F.col(p), F.lit(0)) * F.col("sign")).alias(p) for p in KPI_PARTS]))
+
+
 def _sum_parts(df: DataFrame) -> DataFrame:
     return df.groupBy("supplier_key").agg(*[F.sum(p).alias(p) for p in KPI_PARTS])
 
@@ -52,18 +70,21 @@ def scorecard_from_parts(parts: DataFrame, master: DataFrame) -> DataFrame:
 
 def refresh(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, master: DataFrame) -> DataFrame:
     """Folds one batch of landed order rows into the store and returns the new scorecard version."""
-    previous = [v for v in list_versions(spark, f"{store}/landed", "batch") if v < batch_id]
-    touched = batch.select("po_id").distinct()
+    order_versions(batch).write.mode("overwrite").parquet(f"{store}/versions/batch={batch_id}")
+    new = spark.read.parquet(f"{store}/versions/batch={batch_id}")
+    touched = new.withColumn("is_new", F.lit(True))
+    previous = [v for v in list_versions(spark, f"{store}/versions", "batch") if v < batch_id]
     if previous:
-        landed = spark.read.parquet(*[f"{store}/landed/batch={v}" for v in previous])
-        old_rows = landed.join(touched, "po_id", "left_semi")
-        new_rows = old_rows.unionByName(batch)
-        delta = _signed(_parts(old_rows), -1).unionByName(_signed(_parts(new_rows), 1))
-    else:
-        delta = _signed(_parts(batch), 1)
-    # One row per touched supplier; written once because both the parts and the
-    # scorecard below read it, and computing it re-reads the touched orders.
-    delta = _sum_parts(delta)
+        landed = spark.read.parquet(*[f"{store}/versions/batch={v}" for v in previous])
+        known = landed.join(new.select("po_id").distinct(), "po_id", "left_semi").withColumn("is_new", F.lit(False))
+        # A version sent again counts as known.  Written once, because the delta reads it twice.
+        merged = known.unionByName(touched).groupBy("po_id", "loaded_at", "digest").agg(
+            F.min("is_new").alias("is_new"), *[F.first(c).alias(c) for c in VERSION_INPUTS]
+        )
+        merged.write.mode("overwrite").parquet(f"{store}/touched/v={batch_id}")
+        touched = spark.read.parquet(f"{store}/touched/v={batch_id}")
+    # One row per touched supplier; written once because both the parts and the scorecard below read it.
+    delta = _delta(touched)
     delta.write.mode("overwrite").parquet(f"{store}/delta/v={batch_id}")
     delta = spark.read.parquet(f"{store}/delta/v={batch_id}")
 
@@ -77,7 +98,6 @@ def refresh(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, ma
         old_card = None
     parts = parts.filter(F.col("n_orders") > 0)
 
-    batch.write.mode("overwrite").parquet(f"{store}/landed/batch={batch_id}")
     parts.write.mode("overwrite").parquet(f"{store}/parts/v={batch_id}")
     parts = spark.read.parquet(f"{store}/parts/v={batch_id}")
 
@@ -103,7 +123,7 @@ def refresh_in_batches(
 ) -> DataFrame:
     """Feeds ``orders`` to the store in batches split at the ``loaded_at`` cutoffs, then returns the scorecard."""
     bounds = [None, *cutoffs, None]
-    start = max(list_versions(spark, f"{store}/landed", "batch"), default=-1) + 1
+    start = max(list_versions(spark, f"{store}/versions", "batch"), default=-1) + 1
     for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
         cond = F.lit(True)
         if lo is not None:

@@ -1,21 +1,28 @@
 """Monthly trends by order month and category, closed by a watermark.
 
-Each landed row's order month becomes its event time (the first instant of
-the month).  A (month, category) group is emitted once, when the watermark
-passes the month: the latest month seen minus ``allowed_lateness``.  Rows
-for a month that has already closed are dropped as too late.  Identical
-re-sent rows count once; the same watermark bounds that state.  Measures are
-those of the batch monthly trends, over landed rows (a stream cannot retract
-an emitted month, so corrections that land after it closes are not applied).
+The watermark is the latest order month seen minus ``allowed_lateness``.  A
+month is published once, when the watermark passes its first day, with the measures of
+the batch monthly trends over the orders known by then: each order counts
+once, in its latest version.  Rows that land after their month closed
+do not change it.
+
+The store keeps the landed rows (``rows``), each batch's latest order month
+(``seen``) and the months it closed (``closed``), all named after the batch,
+which makes a replayed batch harmless.  The landed rows are read when a month
+closes, not with every batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from procura.operators.rollups import monthly_trends
+from procura.sources.schemas import MONTHLY_TRENDS, PURCHASE_ORDERS
+from procura.streaming.common import read_batches, read_order_stream, run_available, store_new_rows
 
-from procura.operators.rollups import kpi_inputs, kpi_part_aggs, trend_measures
-from procura.streaming.common import read_order_stream, run_available
+SEEN = T.StructType([T.StructField("latest_month", T.DateType())])
 
 
 def stream_monthly_trends(
@@ -23,28 +30,34 @@ def stream_monthly_trends(
     landing_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    allowed_lateness: str = "62 days",
+    allowed_lateness: int = 62,
     max_files: int | None = None,
 ):
-    """Processes every order file now in ``landing_dir``; closed months are appended to ``table_dir``."""
-    rows = read_order_stream(spark, landing_dir, max_files)
-    rows = rows.filter(F.col("po_date").isNotNull()).withColumn(
-        "month_start", F.to_utc_timestamp(F.trunc("po_date", "month").cast("timestamp"), "UTC")
-    )
-    # One watermark, on the order month, bounds both the deduplication and the aggregation state.
-    rows = rows.withWatermark("month_start", allowed_lateness).dropDuplicates(rows.columns)
-    inputs = kpi_inputs(rows).filter(F.col("category_key").isNotNull())
-    grouped = inputs.groupBy("month_start", "category_key").agg(*kpi_part_aggs())
-    out = grouped.select(
-        F.date_format("month_start", "yyyy-MM").alias("po_month"),
-        F.col("category_key").alias("category"),
-        *trend_measures(),
-    )
+    """Processes every order file now in ``landing_dir``; months closed by ``allowed_lateness`` days are added to ``table_dir``."""
+
+    def watermark(before: int):
+        """The watermark after the batches below ``before``; None when no order date was seen."""
+        latest = F.date_sub(F.max("latest_month"), allowed_lateness)
+        return read_batches(spark, f"{table_dir}/seen", SEEN, before).agg(latest).first()[0]
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        n = int(batch_id)
+        new = store_new_rows(batch, n, f"{table_dir}/rows")
+        latest = new.agg(F.trunc(F.max("po_date"), "month").alias("latest_month"))
+        latest.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/seen/batch={n}")
+        closed_before, closed_now = watermark(n), watermark(n + 1)
+        if closed_now is None or closed_now == closed_before:
+            return
+        month = F.to_date(F.concat("po_month", F.lit("-01")))
+        trends = monthly_trends(read_batches(spark, f"{table_dir}/rows", PURCHASE_ORDERS, n + 1)).filter(month < F.lit(closed_now))
+        if closed_before is not None:
+            trends = trends.filter(month >= F.lit(closed_before))
+        trends.write.mode("overwrite").parquet(f"{table_dir}/closed/batch={n}")
+
     query = (
-        out.writeStream.format("parquet")
-        .option("path", table_dir)
+        read_order_stream(spark, landing_dir, max_files)
+        .writeStream.foreachBatch(close)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -52,4 +65,5 @@ def stream_monthly_trends(
 
 
 def read_closed_months(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+    """The trends of every month closed so far."""
+    return read_batches(spark, f"{table_dir}/closed", MONTHLY_TRENDS)
