@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from procura.functions.keys import category_key, supplier_key
 from procura.operators.current import current_orders
 from procura.operators.joins import bounded_broadcast
+from procura.operators.ordering import with_global_order
 
 
 FEATURES = ["intercept", "underperformer", "multiplier", "lead_days", "electronics", "packaging", "mro_supplies"]
@@ -31,7 +32,7 @@ GROUPED_ROWS_PER_PARTITION = 500_000
 def model_rows(orders: DataFrame, master: DataFrame, seasons: DataFrame, rules: DataFrame) -> DataFrame:
     """Current orders with a known supplier and category, po_date and promised date, and their features."""
     cur = current_orders(orders)
-    flags = master.select(F.col("supplier_id").alias("_key"), F.col("is_underperformer").alias("_flag"))
+    flags = master.select(F.col("supplier_id").alias("_key"), F.col("is_underperformer").alias("_flag"), "base_on_time_rate")
     cats = rules.select(category_key("category").alias("_cat")).distinct()
     months = seasons.select(F.col("month").alias("_month"), F.col("delay_multiplier").alias("multiplier"))
     j = cur.withColumn("_key", supplier_key("supplier_id")).join(flags, "_key", "inner")
@@ -89,13 +90,13 @@ def grouped_training_rows(rows: DataFrame) -> DataFrame:
 
 def late_delivery_logit(orders: DataFrame, master: DataFrame, seasons: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per feature with its fitted coefficient."""
-    beta = _fit(orders, master, seasons, rules)
+    beta = _fit(model_rows(orders, master, seasons, rules))
     spark = orders.sparkSession
     return spark.createDataFrame([(f, float(b)) for f, b in zip(FEATURES, beta)], "feature string, coefficient double")
 
 
-def _fit(orders, master, seasons, rules) -> np.ndarray:
-    grouped = grouped_training_rows(model_rows(orders, master, seasons, rules)).persist(StorageLevel.MEMORY_AND_DISK)
+def _fit(rows: DataFrame) -> np.ndarray:
+    grouped = grouped_training_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     compact = None
     try:
         # The grouped table holds one row per distinct feature vector, a few
@@ -113,6 +114,41 @@ def _fit(orders, master, seasons, rules) -> np.ndarray:
 
 def late_delivery_scores(orders: DataFrame, master: DataFrame, seasons: DataFrame, rules: DataFrame) -> DataFrame:
     """Open orders that meet the model's conditions, with their fitted probability of arriving late."""
-    beta = _fit(orders, master, seasons, rules)
-    rows = model_rows(orders, master, seasons, rules).filter(F.col("actual_delivery_date").isNull())
-    return rows.select("po_id", "loaded_at", (F.lit(1.0) / (F.lit(1.0) + F.exp(-_eta(beta)))).alias("p_late"))
+    rows = model_rows(orders, master, seasons, rules)
+    beta = _fit(rows)
+    return rows.filter(F.col("actual_delivery_date").isNull()).select("po_id", "loaded_at", (F.lit(1.0) / (F.lit(1.0) + F.exp(-_eta(beta)))).alias("p_late"))
+
+
+def late_delivery_backtest(
+    orders: DataFrame, master: DataFrame, seasons: DataFrame, rules: DataFrame, split: str = "2024-01-01"
+) -> DataFrame:
+    """How well the fitted model and the rule-based score tell late deliveries apart on orders from ``split`` on.
+
+    The model is fitted on delivered orders before ``split``.  Per score: rows judged, auc (the share of late and
+    not-late pairs ranked rightly, ties counting half; null without both kinds) and brier (mean squared error).  Rows
+    are first counted per probability, so the ranking is over distinct scores, not over orders."""
+    before = F.col("po_date") < F.lit(split).cast("date")
+    rows = model_rows(orders, master, seasons, rules)
+    beta = _fit(rows.filter(before))
+    late = (F.col("actual_delivery_date") > F.col("promised_delivery_date")).cast("bigint")
+    tested = rows.filter(~before & F.col("actual_delivery_date").isNotNull())
+    on_time = F.least(F.lit(1.0), F.col("base_on_time_rate") / F.col("multiplier"))
+    scores = {"logit": F.lit(1.0) / (F.lit(1.0) + F.exp(-_eta(beta))), "rules": F.lit(0.4) + F.lit(0.6) * (F.lit(1.0) - on_time)}
+    # Rounding keeps equal scores equal when they were reached through different divisions.
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.round(p, 12).alias("p")) for m, p in scores.items()]))
+    counts = tested.select(each.alias("s"), late.alias("late")).groupBy("s.model", "s.p").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("late").alias("late")
+    )
+    timely = F.col("n") - F.col("late")
+    ranked = with_global_order(counts, [F.col("model"), F.col("p")], running_sums={"upto": timely})
+    ranked = ranked.withColumn("timely", timely)
+    # ``upto`` runs on over the models; what the models before have is taken off again.
+    right = F.sum(F.col("late") * (F.col("upto") - F.col("timely") / 2))
+    offset = F.min(F.col("upto") - F.col("timely"))
+    pairs = F.sum("late") * F.sum("timely").cast("double")
+    error = F.col("late") * F.pow(F.lit(1.0) - F.col("p"), F.lit(2)) + F.col("timely") * F.pow("p", F.lit(2))
+    return ranked.groupBy("model").agg(
+        F.sum("n").alias("test_rows"),
+        F.when(pairs > 0, (right - offset * F.sum("late")) / pairs).alias("auc"),
+        (F.sum(error) / F.sum("n")).alias("brier"),
+    )

@@ -2,8 +2,8 @@
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``purchase_orders.parquet``, ``po_updates.parquet``, ``supplier_master.parquet``,
-``audit_watchlist.parquet``, ``category_rules.parquet`` and
-``seasonal_factors.parquet``, and returns a lazy DataFrame (jobs with side
+``audit_watchlist.parquet``, ``invoices.parquet``, ``category_rules.parquet``
+and ``seasonal_factors.parquet``, and returns a lazy DataFrame (jobs with side
 effects, such as publishing, run them before returning their report).
 """
 
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import changes, enrich, joins, logit, profile, quality, risk, rollups, sampling, signals, sketches
+from procura.operators import changes, enrich, history, invoices, joins, logit, profile, quality, risk, rollups, sampling, signals, sketches
 from procura.operators.current import current_orders
+from procura.operators.ordering import materialise
 from procura.plans import incremental, publish
 from procura.session import new_run_dir
 from procura.sources.schemas import SUPPLIER_MASTER
@@ -396,3 +397,24 @@ def open_order_aging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def defect_cost_by_supplier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.defect_cost_by_supplier(_orders(spark, tables_dir))
+
+
+def late_delivery_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logit.late_delivery_backtest(*_model_inputs(spark, tables_dir))
+
+
+def order_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.order_history(_orders(spark, tables_dir), load(spark, tables_dir, "po_updates"))
+
+
+def reconcile_payments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoices.reconcile_payments(_orders(spark, tables_dir), load(spark, tables_dir, "invoices"))
+
+
+def match_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes payable lines to a payment table and held lines with their reasons to an exceptions table; returns both."""
+    run = new_run_dir(spark, "invoices")
+    lines = materialise(invoices.match_invoices(load(spark, tables_dir, "invoices"), _orders(spark, tables_dir)))
+    lines.filter("is_payable").select("invoice_line_id", "amount").write.parquet(f"{run}/payments")
+    lines.filter("not is_payable").select("invoice_line_id", "amount", "reasons").write.parquet(f"{run}/exceptions")
+    return lines

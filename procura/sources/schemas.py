@@ -49,6 +49,11 @@ PO_UPDATES = _schema(
     "actual_delivery_date date, defect_rate double, unit_cost double, quantity int"
 )
 
+INVOICES = _schema(
+    "invoice_line_id bigint, invoice_no string, invoice_date date, supplier_id string, po_id string, quantity int, "
+    "unit_price double, paid_on date, paid_amount double"
+)
+
 SUPPLIER_MASTER = _schema(
     "supplier_id string, supplier_name string, category string, country_of_origin string, "
     "base_on_time_rate double, base_defect_rate double, is_underperformer boolean"
@@ -69,6 +74,7 @@ SCHEMAS = {
     "supplier_master": SUPPLIER_MASTER,
     "audit_watchlist": AUDIT_WATCHLIST,
     "category_rules": CATEGORY_RULES,
+    "invoices": INVOICES,
     "seasonal_factors": SEASONAL_FACTORS,
 }
 

@@ -63,6 +63,7 @@ def duckdb_rows(sql: str, folder: str, tables=None):
         "purchase_orders",
         "po_updates",
         "supplier_master",
+        "invoices",
         "audit_watchlist",
         "category_rules",
         "seasonal_factors",
