@@ -20,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: link each node's larger neighbours to its smallest neighbour, then
     its smaller ones.  The graph becomes a star around each component's smallest node after a number of rounds that
     grows with the logarithm of its size.  Null ends are ignored; a table without links has no components."""
+    # ``links`` may be costly, so they are computed once; the rounds end in a shuffle, whose files are read again.
     edges = materialise(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     )
@@ -32,8 +33,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("v", "u"))
         large = _linked_to_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         small = _linked_to_smallest(large)
-        edges = materialise(
-            small.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u != v").distinct()
-        )
+        edges = small.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u != v").distinct().checkpoint()
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
