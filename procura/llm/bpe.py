@@ -1,7 +1,7 @@
 """Byte-pair encoding of documents through a table of distinct words, and decoding through a table of pieces.
 
 Spark deals out the documents; each task splits its texts into words, encodes every
-word it has not met yet once, and puts the ids in place by looking each position's
+word its worker process has not met yet once, and puts the ids in place by looking each position's
 word up.  A word here is a stretch of text at whose ends the tokenizer always cuts,
 so words encoded alone give the same ids as the whole text.
 """
@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: Letters before a punctuation mark, where the tokenizer always cuts; or a run of characters other than white space; both
 #: with the space before them.  White space before a word goes up to the last character; then the rest.
 WORD = re.compile(rf" ?[^\W\d_]++(?=[.,;:!?])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-#: Words remembered by a task; beyond that it starts a new table, which costs time but changes no result.
+#: Words remembered by a worker process; beyond that it starts a new table, which costs time but changes no result.
 TABLE_WORDS = 500_000
 BATCH_ROWS = 256
 
@@ -57,15 +58,29 @@ class _Encoder:
 
     def encode(self, text: str) -> bytes:
         words = self.words(text)
-        new = [w for w in dict.fromkeys(words) if w not in self.table]
+        new = list(set(words).difference(self.table))
         if len(self.table) + len(new) > TABLE_WORDS:
             self.table = {}
-            new = list(dict.fromkeys(words))
+            new = list(set(words))
         for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
             self.table[word] = self.pack(coded.ids)
         return b"".join(map(self.table.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> _Encoder:
+    """The encoder of a worker process, whose tasks share its word table."""
+    return _Encoder(tokenizer_json)
+
+
+@lru_cache(maxsize=1)
+def _pieces(tokenizer_json: str) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    spec, byte = json.loads(tokenizer_json), _byte_of_char()
+    named = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return {i: b"".join(bytes([byte[c]]) if c in byte else c.encode() for c in word) for word, i in named.items()}
+
+
 def _small(batches: Iterator) -> Iterator:
     """Batches of at most ``BATCH_ROWS`` rows, so that what a task makes from one stays small."""
     for batch in batches:
@@ -89,7 +104,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        encoder = _Encoder(source.value)
+        encoder = _encoder(source.value)
         for batch in _small(batches):
             ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
@@ -106,9 +121,7 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        spec, byte = json.loads(source.value), _byte_of_char()
-        named = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-        piece = {i: b"".join(bytes([byte[c]]) if c in byte else c.encode() for c in word) for word, i in named.items()}
+        piece = _pieces(source.value)
         for batch in _small(batches):
             texts = [b"".join(map(piece.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist())).decode("utf-8", "replace") for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
