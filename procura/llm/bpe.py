@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: with the space before them.  White space before a word goes up to the last character; then the rest.
 WORD = re.compile(rf" ?[^\W\d_]++(?=[.,;:!?])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: Words remembered by a worker process; beyond that it starts a new table, which costs time but changes no result.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 250_000
 BATCH_ROWS = 256
 
 
@@ -93,46 +93,56 @@ def _tokenizer_json(tokenizer_file: str | None) -> str:
         return f.read()
 
 
+def _encoded(batches: Iterator, tokenizer_json: str) -> Iterator:
+    """Batches of (doc_id, text) as (doc_id, ids)."""
+    import pyarrow as pa
+
+    encoder = _encoder(tokenizer_json)
+    for batch in _small(batches):
+        ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator, tokenizer_json: str) -> Iterator:
+    """Batches of (doc_id, ids) with the text added."""
+    import numpy as np
+    import pyarrow as pa
+
+    piece = _pieces(tokenizer_json)
+    for batch in _small(batches):
+        texts = [b"".join(map(piece.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist())).decode("utf-8", "replace") for x in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+
+
+def _mapped(df: DataFrame, step: Callable[[Iterator, str], Iterator], tokenizer_file: str | None, columns: str) -> DataFrame:
+    source = df.sparkSession.sparkContext.broadcast(_tokenizer_json(tokenizer_file))
+    kind = df.schema["doc_id"].dataType.simpleString()
+    return df.mapInArrow(lambda batches: step(batches, source.value), f"doc_id {kind}, {columns}")
+
+
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids`` of each row: the token ids of its text as little-endian unsigned 32-bit integers.
 
     The ids equal those the tokenizers library gives for the whole text without added special tokens.  A null text
     counts as empty and has no ids.  ``tokenizer_file`` is a byte-level BPE file of that library, read by the driver
     (default: byte_bpe_50k.json in the folder TOKENIZER_DIR)."""
-    source = docs.sparkSession.sparkContext.broadcast(_tokenizer_json(tokenizer_file))
-
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        encoder = _encoder(source.value)
-        for batch in _small(batches):
-            ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
+    return _mapped(docs.select("doc_id", "text"), _encoded, tokenizer_file, "ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``encoded`` with ``text``: the pieces of its ids joined, bytes that are no valid UTF-8 replaced."""
-    source = encoded.sparkSession.sparkContext.broadcast(_tokenizer_json(tokenizer_file))
-
-    def run(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
+    return _mapped(encoded.select("doc_id", "ids"), _decoded, tokenizer_file, "ids binary, text string")
 
-        piece = _pieces(source.value)
-        for batch in _small(batches):
-            texts = [b"".join(map(piece.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist())).decode("utf-8", "replace") for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids binary, text string")
+def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """``decode(encode(docs))`` in one pass, with one Python process per task instead of two."""
+    both = lambda batches, tokenizer_json: _decoded(_encoded(batches, tokenizer_json), tokenizer_json)
+    return _mapped(docs.select("doc_id", "text"), both, tokenizer_file, "ids binary, text string")
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Per row: doc_id, n_tokens, and SHA-256 digests of its ids and of the text decoded from them."""
-    return decode(encode(docs, tokenizer_file), tokenizer_file).select(
+    return round_trip(docs, tokenizer_file).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
