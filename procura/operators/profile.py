@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.functions import sql_text as S
-from procura.functions.numeric import nan_to_null, to_decimal
+from procura.functions.numeric import to_decimal
 from procura.operators.current import current_orders
 from procura.operators.enrich import with_delivery_metrics
 from procura.operators.ordering import with_global_order
