@@ -1,10 +1,10 @@
 """Removes multi-line passages that repeat across documents.
 
-Each text is cut into chunks of whole lines where a rolling hash over the hashes
-of neighbouring lines has a local minimum.  The cut depends only on the lines
-around it, so a passage that moved to another place, or has other lines in front
-of it, is still cut alike.  Chunks with equal hashes are then compared byte by
-byte with the first one, and the later copies are removed.
+The unit of comparison is a pair of neighbouring lines, and every pair of a text
+counts, wherever it stands.  Each passage of two or more lines is a chain of such
+pairs, so all of its lines are found again whatever surrounds them.  Pairs are
+told apart by their SHA-256, which stands for their bytes without moving the text
+between machines, and the lines of the later copies are removed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.llm.columns import document_key, read_table
-from procura.operators.ordering import materialise
 
 
 def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -21,58 +20,46 @@ def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _chunked(docs: DataFrame) -> DataFrame:
-    """Adds ``chunks``: the lines of ``text`` as arrays of consecutive lines, two or more each where the text has as many."""
-    lines = _computed(docs, "lines", F.split("text", "\n", -1))
-    hashed = _computed(lines, "hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    # The roll of a line covers it and the next one; the last line's covers only itself.
-    rolled = _computed(hashed, "rolls", F.zip_with("hashes", F.slice("hashes", 2, F.greatest(F.size("lines"), F.lit(1))), lambda a, b: F.xxhash64(a, b)))
-    roll = F.col("rolls")
-    inner = F.filter(F.sequence(F.lit(1), F.size("lines") - 3), lambda i: (roll[i] < roll[i - 1]) & (roll[i] < roll[i + 1]))
-    ends = F.concat(F.when(F.size("lines") >= 4, inner).otherwise(F.array().cast("array<int>")), F.array(F.size("lines") - 1))
-    cut = _computed(rolled, "ends", ends)
-    start = lambda j: F.when(j > 0, F.element_at("ends", F.greatest(j, F.lit(1))) + 1).otherwise(F.lit(0))
-    chunks = F.transform("ends", lambda e, j: F.slice("lines", start(j) + 1, e - start(j) + 1))
-    return _computed(cut, "chunks", F.when(F.col("text").isNotNull(), chunks)).drop("lines", "hashes", "rolls", "ends")
+def _with_lines(docs: DataFrame) -> DataFrame:
+    """Adds ``lines``, the lines of ``text``; null for a null text."""
+    return _computed(docs, "lines", F.split("text", "\n", -1))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with each multi-line chunk kept only where it first occurs.
+    """``docs`` with each passage of two or more lines kept only where it first occurs.
 
     Returns all columns of ``docs``, with ``text`` replaced by the lines left, plus ``n_lines`` and ``n_removed``.
-    First is the smallest doc_id (rows without one come last), then the earliest line.  Chunks of one line stay.
-    A null text stays null with 0 lines; a text whose lines are all copies becomes empty.  Rows equal in doc_id and
-    text count as one document and all stay as they are; a chunk repeated inside one document is removed too."""
+    First is the smallest doc_id (rows without one come last), then the earliest line.  A line that repeats without
+    a neighbour stays.  A null text stays null with 0 lines; a text whose lines are all copies becomes empty.  Rows
+    equal in doc_id and text count as one document and all stay as they are; a passage repeated inside one document
+    is removed too, unless it overlaps its first copy."""
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     others = {c: f"column_{i}" for i, c in enumerate(columns) if c not in ("doc_id", "text")}  # free of clashes
     packed = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(own) for c, own in others.items()], document_key().alias("key"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "no")
-    chunks = (
-        _chunked(packed.select("doc_id", "text", "key"))
-        .select("doc_id", "key", F.posexplode("chunks").alias("no", "chunk"))
-        .where(F.size("chunk") >= 2)
-        .select(place.alias("place"), F.array_join("chunk", "\n").alias("passage"))
-        .withColumn("hash", F.xxhash64("passage"))
+    following = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
+    pairs = (
+        _with_lines(packed.select("doc_id", "text", "key"))
+        .select("doc_id", "key", F.posexplode(F.transform(following, lambda x, i: F.concat(F.col("lines")[i], F.lit("\n"), x))).alias("no", "passage"))
+        .select(place.alias("place"), F.unhex(F.sha2(F.col("passage").cast("binary"), 256)).alias("digest"))
     )
-    repeated = chunks.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("latest"))
-    copies = materialise(chunks.join(repeated.where(F.col("first") != F.col("latest")).drop("latest"), "hash"))
-    originals = copies.where(F.col("place") == F.col("first")).select("hash", F.col("passage").alias("original")).distinct()
+    repeated = pairs.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("latest")).where(F.col("first") != F.col("latest"))
+    overlaps = (F.col("place.key") == F.col("first.key")) & (F.col("place.no") <= F.col("first.no") + 1)
     gone = (
-        copies.where(F.col("place") != F.col("first"))
-        .join(originals, "hash")
-        .where(F.col("passage") == F.col("original"))
+        pairs.join(repeated.drop("latest"), "digest")
+        .where((F.col("place") != F.col("first")) & ~overlaps)
         .groupBy(F.col("place.key").alias("key"))
         .agg(F.collect_set("place.no").alias("gone"))
     )
-    joined = packed.join(gone, "key", "left")
-    cut = _chunked(joined.withColumn("whole", F.col("text")).withColumn("text", F.when(F.col("gone").isNotNull(), F.col("text"))))
-    kept = F.filter("chunks", lambda chunk, j: ~F.array_contains("gone", j))
-    removed = F.aggregate("gone", F.lit(0), lambda n, j: n + F.size(F.col("chunks")[j]))
-    text = F.when(F.col("gone").isNull(), F.col("whole")).otherwise(F.array_join(F.flatten(kept), "\n"))
+    joined = _with_lines(packed.join(gone, "key", "left"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.concat("gone", F.transform("gone", lambda i: i + 1)))
+    cut = _computed(joined, "left", F.when(F.col("gone").isNotNull(), left))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform("left", lambda i: F.col("lines")[i]), "\n"))
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("lines"))
     return cut.select(
         *[text.alias(c) if c == "text" else F.col(others.get(c, c)).alias(c) for c in columns],
-        F.when(F.col("whole").isNull(), 0).otherwise(F.size(F.split("whole", "\n", -1))).cast("long").alias("n_lines"),
-        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
+        n_lines.cast("long").alias("n_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("lines") - F.size("left")).cast("long").alias("n_removed"),
     )
 
 

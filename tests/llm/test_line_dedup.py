@@ -30,6 +30,23 @@ def test_shifted_passages_go_and_first_copies_stay(spark):
             assert found[doc_id]["n_removed"] > 20 and len(left) == len(lines) - found[doc_id]["n_removed"]
 
 
+def test_short_passages_go_completely(spark):
+    rng = random.Random(3)
+    passages = [prose(rng, n) for n in (2, 3, 4, 5, 6)]
+    rows = [(i, [*prose(rng, 1 + i % 4)], passages[i % 5], prose(rng, 1 + i % 3)) for i in range(60)]
+    found = results(remove_repeated_lines(table(spark, [(i, "\n".join(a + b + c)) for i, a, b, c in rows])))
+    for i, before, passage, after in rows:
+        kept = passage if i < 5 else []
+        assert found[i]["text"].split("\n") == [*before, *kept, *after]
+        assert found[i]["n_removed"] == len(passage) - len(kept)
+
+
+def test_overlapping_copies_and_single_lines_stay(spark):
+    rows = [(1, "a\na\na"), (2, "b\nc\nb\nc\nd"), (3, "c\nx\nb"), (4, "e\ne\ne\ne")]
+    found = results(remove_repeated_lines(table(spark, rows)))
+    assert [found[i]["text"] for i in (1, 2, 3, 4)] == ["a\na\na", "b\nc\nd", "c\nx\nb", "e\ne"]
+
+
 def test_odd_rows(spark):
     rows = [(1, "a\nb"), (2, "a\nb"), (3, None), (4, ""), (5, "one line"), (6, "one line"), (7, "\n\n\n\n"), (8, "a\nb\n")]
     found = results(remove_repeated_lines(table(spark, rows)))
