@@ -1,8 +1,9 @@
-"""Scores texts with an interpolated, modified Kneser-Ney bigram model of the corpus.
+"""Scores texts with an interpolated, modified Kneser-Ney n-gram model of the corpus.
 
-Spark counts word pairs and, from them, words; each shard of either table is written as
-arrays sorted by hash.  Workers map those files into memory and look words up by
-binary search, so a worker holds only the pages it touches.
+Spark counts the longest word sequences (grams) and derives from each length the
+next shorter one; each shard of every length is written as arrays sorted by hash.
+Workers map those files into memory and look grams up by binary search, so a worker
+holds only the pages it touches.
 
 The folder of the arrays must be one that every worker can open as a file, such as a
 shared mount.
@@ -11,6 +12,7 @@ shared mount.
 from __future__ import annotations
 
 import os
+import pickle
 import re
 from collections.abc import Iterator
 
@@ -24,13 +26,10 @@ from procura.session import new_run_dir
 
 #: Stand for the start and the end of a text.
 START, END = np.uint64(1), np.uint64(2)
-#: Word hashes keep this many bits.
-BITS = np.uint64(48)
 FOLDS, HELD_OUT = 7, 2
-#: Of each word: how often it occurs, after how many words, how often another follows, how many different ones do,
-#: and how many follow once, twice, three and four times.
-SUMS = ["total", "before", "followed", "after", "once", "twice", "thrice", "four"]
-LOOKED_UP = SUMS[:6]
+#: Of each gram: how often it occurs, after how many words (for the longest grams, how often), how often another word
+#: follows, how many different ones do, and how many follow once and twice.  What follows is counted as in the second.
+SUMS = ["total", "before", "followed", "after", "once", "twice"]
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -38,29 +37,75 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(True))
 
 
-def _tokens(data: np.ndarray, bounds: np.ndarray):
-    """Word hashes of the texts end to end, each text closed by END; the token before each; and the text of each."""
+def _tokens(data: np.ndarray, bounds: np.ndarray, order: int):
+    """Grams of ``order`` words of the texts end to end, as one array for each place in the gram, and the text of each.
+
+    Each text is closed by END and preceded by as many START as the first gram needs."""
     starts, ends, text = find_words(data, bounds)
-    hashes = span_hashes(prefix_sums(byte_values(lower_ascii(data))), starts, ends) >> (np.uint64(64) - BITS)
+    hashes = span_hashes(prefix_sums(byte_values(lower_ascii(data))), starts, ends)
     last = np.searchsorted(text, np.arange(len(bounds) - 1), "right")
     tokens, texts = np.insert(hashes, last, END), np.insert(text, last, np.arange(len(last)))
-    before = np.concatenate([[START], tokens[:-1]])
-    return tokens, np.where(before == END, START, before), texts
-
-
-def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Key of a word pair.  Its first 16 bits, which choose the shard, depend on ``before`` and 3 bits of ``word``: pairs
-    of one word stay in few shards, but a frequent word's pairs are dealt to eight."""
+    grams = [tokens]
+    for back in range(1, order):
+        earlier = np.full(len(tokens), START)
+        earlier[back:] = np.where(texts[back:] == texts[:-back], tokens[:-back], START)
+        grams.insert(0, earlier)
+    return grams, texts
+
+
+def _key(gram: list[np.ndarray]) -> np.ndarray:
+    """Key of a gram: a word's hash, or a mix of the last word and the key of those before it.  Its first 16 bits, which
+    choose the shard, depend on the words before and 3 bits of the last: grams that begin alike stay in few shards, but
+    those of a frequent beginning are dealt to eight."""
+    if len(gram) == 1:
+        return gram[0]
+    before, word = _key(gram[:-1]), gram[-1]
     near = mixed(before * np.uint64(8) + (word & np.uint64(7))) >> np.uint64(48)
     return (near << np.uint64(48)) | (mixed(before * np.uint64(3) ^ mixed(word)) >> np.uint64(16))
 
 
-def _summed(keys: np.ndarray, *values: np.ndarray):
-    """Distinct keys in order, and each column of values summed by key."""
-    order = np.argsort(keys, kind="stable")
+def _merged(gram: list[np.ndarray], sums: list[np.ndarray]):
+    """Keys of the distinct grams in order, the grams, and each column of sums added up by gram."""
+    keys = _key(gram)
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], [np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values]
+    at = order[first]
+    return keys[first], [w[at] for w in gram], [np.add.reduceat(v[order], first) if len(first) else v[:0] for v in sums]
+
+
+def _least(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in as few bytes as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _packed(keys: np.ndarray, gram: list[np.ndarray], sums: list[np.ndarray], shards: int):
+    """A record batch of shard and packed grams.  Words are numbered within each pack, which takes fewer bytes than hashes."""
+    import pyarrow as pa
+
+    shard = _shard(keys, shards)
+    edges = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(keys)]
+    numbers, packs = [], []
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            words, places = np.unique(np.concatenate([w[a:b] for w in gram]), return_inverse=True)
+            numbers.append(int(shard[a]))
+            packs.append(pickle.dumps((words, np.split(_least(places), len(gram)), [_least(v[a:b]) for v in sums], None), 5))
+    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packs, pa.binary())], names=["shard", "pack"])
+
+
+def _by_shard(batches: Iterator) -> Iterator:
+    """(shard, its packs) from batches sorted by shard."""
+    held, last = [], None
+    for batch in batches:
+        for shard, pack in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if held and shard != last:
+                yield last, held
+                held = []
+            last = shard
+            held.append(pickle.loads(pack))
+    if held:
+        yield last, held
 
 
 def _write_arrays(folder: str, name: str, shard: int, keys: np.ndarray, **counts: np.ndarray) -> None:
@@ -107,9 +152,9 @@ class _Arrays:
         return out
 
 
-def _shard(keys: np.ndarray, bits: int, shards: int) -> np.ndarray:
-    """Shard by the highest 16 of ``bits`` bits."""
-    return ((keys >> np.uint64(bits - 16)) * np.uint64(shards) >> np.uint64(16)).astype(np.int32)
+def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shard by the highest 16 bits."""
+    return ((keys >> np.uint64(48)) * np.uint64(shards) >> np.uint64(16)).astype(np.int32)
 
 
 def _discounts(n1: float, n2: float, n3: float, n4: float) -> list[float]:
@@ -120,8 +165,11 @@ def _discounts(n1: float, n2: float, n3: float, n4: float) -> list[float]:
     return [0.0, *(min(max(k - (k + 1) * y * b / a, 0.1), k) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))]
 
 
-def fit(docs: DataFrame, folder: str) -> dict:
-    """Counts the word pairs of ``docs`` and writes the model's arrays to ``folder``; returns what else scoring needs."""
+def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
+    """Counts the grams of up to ``order`` words of ``docs`` and writes the model's arrays to ``folder``; returns what else
+    scoring needs."""
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     spark, folder = docs.sparkSession, re.sub("^file:/*", "/", folder)
     if "://" in folder:
         raise ValueError(f"the model's folder must be one that workers can open as a file, not {folder}")
@@ -129,66 +177,63 @@ def fit(docs: DataFrame, folder: str) -> dict:
     os.makedirs(folder, exist_ok=True)
 
     def count(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        # Pairs are summed over about 4 million tokens before they are sent.
+        # Grams are summed over about 3 million tokens before they are sent.
         held, size = [], 0
         for piece in _and_end(pieces(batches)):
             if piece is not None:
-                tokens, before, _ = _tokens(*piece[1:])
-                held.append((tokens, before))
-                size += len(tokens)
-            if held and (piece is None or size >= 4_000_000):
-                word, before = (np.concatenate(x) for x in zip(*held))
+                held.append(_tokens(*piece[1:], order)[0])
+                size += len(held[-1][0])
+            if held and (piece is None or size >= 3_000_000):
+                gram = [np.concatenate(x) for x in zip(*held)]
                 held, size = [], 0
-                order = np.lexsort((word, before))
-                word, before = word[order], before[order]
-                first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (before[1:] != before[:-1])]))
-                n = np.diff(np.append(first, len(word)))
-                word, before = word[first], before[first]
-                shard = _shard(_pair_key(before, word), 64, shards)
-                order = np.argsort(shard, kind="stable")  # rows that travel together compress better
-                shard, before, word, n = shard[order], before[order], word[order], n[order]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard), pa.array(before.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))],
-                    names=["shard", "before", "word", "n"],
-                )
-
-    def write_pairs(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        for shard, (before, word, n) in _by_shard(batches):
-            keys = _pair_key(before, word)
-            order = np.argsort(keys, kind="stable")
-            keys, before, word, n = keys[order], before[order], word[order], n[order]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            keys, before, word, n = keys[first], before[first], word[first], np.add.reduceat(n, first)
-            _write_arrays(folder, "pairs", shard, keys=keys, n=n)
-            one, none = np.ones(len(n), np.int64), np.zeros(len(n), np.int64)
-            as_word = [n, one, none, none, none, none, none, none]
-            as_before = [none, none, n, one, *((n == k).astype(np.int64) for k in (1, 2, 3, 4))]
-            word, sums = _summed(np.concatenate([word, before]), *map(np.concatenate, zip(as_word, as_before)))
-            yield pa.RecordBatch.from_arrays([pa.array(_shard(word, 48, shards)), pa.array(word.view(np.int64)), *map(pa.array, sums)], names=["shard", "word", *SUMS])
-
-    def write_words(batches: Iterator) -> Iterator:
+                yield _packed(*_merged(gram, [np.ones(len(gram[0]), np.int64)]), shards)
+
+    def shorten(length: int):
+        """Writes the arrays of grams of ``length`` words and sends on what they say of those one word shorter, with the
+        numbers of grams by length: those with a count of 1 to 4, all, and at length 1 the tokens."""
+
+        def run(batches: Iterator) -> Iterator:
+            import pyarrow as pa
+
+            for shard, packs in _by_shard(batches):
+                numbers = sum((p[3] for p in packs if p[3] is not None), np.zeros((order, 6), np.int64))
+                packs = [p for p in packs if p[3] is None]
+                if packs:
+                    gram = [np.concatenate([p[0][p[1][i]] for p in packs]) for i in range(length)]
+                    sums = [np.concatenate([p[2][i] for p in packs]).astype(np.int64) for i in range(len(packs[0][2]))]
+                    keys, gram, sums = _merged(gram, sums)
+                    total, n = sums[0], sums[0] if length == order else sums[1]
+                    kept = {"before": n} if length == order else dict(zip(SUMS, sums))
+                    if length > 1:
+                        kept.pop("total", None)
+                    _write_arrays(folder, f"grams{length}", shard, keys=keys, **kept)
+                    numbers[length - 1] += [*((n == k).sum() for k in (1, 2, 3, 4)), (n > 0).sum(), total.sum()]
+                    if length > 1:
+                        there = n > 0  # others only come before a word
+                        gram, total, n = [w[there] for w in gram], total[there], n[there]
+                        one, none = np.ones(len(n), np.int64), np.zeros(len(n), np.int64)
+                        as_end, as_start = [total, one, none, none, none, none], [none, none, n, one, (n == 1).astype(np.int64), (n == 2).astype(np.int64)]
+                        shorter = [np.concatenate(x) for x in zip(gram[1:], gram[:-1])]
+                        yield _packed(*_merged(shorter, [np.concatenate(x) for x in zip(as_end, as_start)]), shards)
+                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([pickle.dumps((None, None, None, numbers), 5)], pa.binary())], names=["shard", "pack"])
+
+        return run
+
+    def flat(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for shard, (word, *sums) in _by_shard(batches):
-            word, sums = _summed(word, *sums)
-            of = dict(zip(SUMS, sums))
-            _write_arrays(folder, "words", shard, keys=word, **{k: of[k] for k in LOOKED_UP})
-            numbers = [of["total"].sum(), (of["total"] > 0).sum(), of["before"].sum(), *((of["before"] == k).sum() for k in (1, 2, 3, 4)), *(of[k].sum() for k in SUMS[4:])]
-            yield pa.RecordBatch.from_arrays([pa.array([int(x)], pa.int64()) for x in numbers], names=NUMBERS)
+        for batch in batches:
+            for pack in batch.column(1).to_pylist():
+                numbers = pickle.loads(pack)[3].ravel()
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(numbers)), pa.int32()), pa.array(numbers)], names=["place", "n"])
 
-    fields = ", ".join(f"{k} long" for k in SUMS)
-    pairs = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(count, "shard int, before long, word long, n long")
-    words = pairs.repartition("shard").sortWithinPartitions("shard").mapInArrow(write_pairs, f"shard int, word long, {fields}")
-    written = words.repartition("shard").sortWithinPartitions("shard").mapInArrow(write_words, ", ".join(f"{k} long" for k in NUMBERS))
-    return {k: v or 0 for k, v in written.agg(*[F.sum(k).alias(k) for k in NUMBERS]).first().asDict().items()} | {"folder": folder, "shards": shards}
-
-
-#: Sums over all words: tokens, different words, different pairs, words after 1 to 4 others, pairs seen 1 to 4 times.
-NUMBERS = ["tokens", "words", "pairs", "b1", "b2", "b3", "b4", "p1", "p2", "p3", "p4"]
+    packs = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(count, "shard int, pack binary")
+    for length in range(order, 0, -1):
+        packs = packs.repartition("shard").sortWithinPartitions("shard").mapInArrow(shorten(length), "shard int, pack binary")
+    numbers = np.zeros(order * 6, np.int64)
+    for place, n in packs.mapInArrow(flat, "place int, n long").groupBy("place").agg(F.sum("n")).collect():
+        numbers[place] = n
+    return {"folder": folder, "shards": shards, "order": order, "numbers": numbers.reshape(order, 6).tolist()}
 
 
 def _and_end(items: Iterator) -> Iterator:
@@ -196,58 +241,36 @@ def _and_end(items: Iterator) -> Iterator:
     yield None
 
 
-def _by_shard(batches: Iterator) -> Iterator:
-    """(shard, its other columns as arrays) from batches sorted by their first column; the second and, with four columns,
-    the third hold hashes."""
-    held: list = []
-    for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        edges = np.flatnonzero(np.diff(columns[0])) + 1
-        for a, b in zip([0, *edges], [*edges, len(columns[0])]):
-            if held and b > a and held[0][0][0] != columns[0][a]:
-                yield _joined(held)
-                held = []
-            if b > a:
-                held.append([c[a:b] for c in columns])
-    if held:
-        yield _joined(held)
-
-
-def _joined(held: list) -> tuple[int, list[np.ndarray]]:
-    columns = [np.concatenate(c) for c in zip(*held)]
-    hashes = 2 if len(columns) == 4 else 1
-    return int(columns[0][0]), [c.view(np.uint64) if i < hashes else c for i, c in enumerate(columns[1:])]
-
-
 def score(docs: DataFrame, model: dict) -> DataFrame:
     """doc_id, n_tokens (one end each included), n_known (tokens seen in training), train_tokens, base_score and score.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of single words with one added to each
     count.  Null and empty texts consist of their end."""
-    folder, shards = model["folder"], model["shards"]
-    total, different = model["tokens"], model["words"] + 1
-    pair_discounts = np.array(_discounts(*(model[f"p{k}"] for k in (1, 2, 3, 4))))
-    word_discounts = np.array(_discounts(*(model[f"b{k}"] for k in (1, 2, 3, 4))))
+    folder, shards, order, numbers = (model[k] for k in ("folder", "shards", "order", "numbers"))
+    total, words, different = numbers[0][5], numbers[0][4], numbers[0][4] + 1
+    discounts = [np.array(_discounts(*n[:4])) for n in numbers]
     # What the discounts of all words set free goes to every word alike, one unknown word included.
-    more = model["words"] - model["b1"] - model["b2"]
-    free = word_discounts[1] * model["b1"] + word_discounts[2] * model["b2"] + word_discounts[3] * more
-    pairs_seen = max(model["pairs"], 1)
+    once, twice = numbers[0][:2]
+    free = discounts[0][1] * once + discounts[0][2] * twice + discounts[0][3] * (words - once - twice)
+    pairs_seen = max(numbers[1][4], 1)
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        word_arrays, pair_arrays = _Arrays(folder, "words", shards), _Arrays(folder, "pairs", shards)
+        arrays = [_Arrays(folder, f"grams{k + 1}", shards) for k in range(order)]
+        find = lambda gram, *fields: arrays[len(gram) - 1].find(keys := _key(gram), _shard(keys, shards), *fields)
         less = lambda n, discounts: n - discounts[np.minimum(n, 3).astype(int)]
         for rows, data, bounds in pieces(batches):
-            tokens, before, text = _tokens(data, bounds)
-            seen, preceded = word_arrays.find(tokens, _shard(tokens, 48, shards), "total", "before")
-            followed, after, once, twice = word_arrays.find(before, _shard(before, 48, shards), "followed", "after", "once", "twice")
-            keys = _pair_key(before, tokens)
-            (n,) = pair_arrays.find(keys, _shard(keys, 64, shards), "n")
-            alone = (less(preceded, word_discounts) + free / different) / pairs_seen if total else np.full(len(tokens), 1 / different)
-            left = pair_discounts[1] * once + pair_discounts[2] * twice + pair_discounts[3] * (after - once - twice)
-            known = np.maximum(followed, 1)
-            chance = np.where(followed > 0, less(n, pair_discounts) / known + left / known * alone, alone)
+            grams, text = _tokens(data, bounds, order)
+            seen, preceded = find(grams[-1:], "total", "before")
+            chance = (less(preceded, discounts[0]) + free / different) / pairs_seen if total else np.full(len(text), 1 / different)
+            for length in range(2, order + 1):
+                gram, d = grams[-length:], discounts[length - 1]
+                followed, after, once, twice = find(gram[:-1], "followed", "after", "once", "twice")
+                (n,) = find(gram, "before")
+                left = d[1] * once + d[2] * twice + d[3] * (after - once - twice)
+                known = np.maximum(followed, 1)
+                chance = np.where(followed > 0, less(n, d) / known + left / known * chance, chance)
             add = lambda x: np.bincount(text, x, rows.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(add(np.ones(len(text))).astype(np.int64)), pa.array(add(seen > 0).astype(np.int64)),
@@ -262,7 +285,7 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model and base score of every document, learned from six sevenths of them."""
+    """Trigram and base score of every document, learned from six sevenths of them."""
     docs = read_table(spark, tables_dir, "documents")
-    model = fit(docs.where(~held_out()), new_run_dir(spark, "model"))
+    model = fit(docs.where(~held_out()), new_run_dir(spark, "model"), order=3)
     return score(docs, model).withColumn("held_out", held_out())
