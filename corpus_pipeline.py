@@ -31,8 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    return contamination_report(docs, read_table(spark, tables_dir, "benchmark")).where(~F.col("contaminated")).select("row.*")
+    """Documents that hold no passage of the benchmark, not even with a few words changed."""
+    report = contamination_report(docs, read_table(spark, tables_dir, "benchmark"))
+    return report.where(~F.col("contaminated") & (F.size("near_items") == 0)).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -47,6 +47,18 @@ def test_matches_equal_a_full_search(spark):
         assert sum(w[4] for w in want.values()) > 5
 
 
+def test_passages_with_changed_or_inserted_words_are_near(spark):
+    item = [f"word{i}" for i in range(40)]
+    changed = [f"other{i}" if i % 10 == 4 else w for i, w in enumerate(item)]
+    inserted = [x for i, w in enumerate(item) for x in ([f"more{i}", w] if i % 9 == 4 else [w])]
+    apart = [x for w in item for x in (w, "and", "so", "on")]
+    texts = [item, changed, inserted, apart, item[:5] + ["x"] * 30 + item[5:9], item[::-1]]
+    docs = table(spark, [(i, " ".join(["start", "of", "text"] * i + t + ["end"])) for i, t in enumerate(texts)])
+    found = results(contamination_report(docs, spark.createDataFrame([(7, " ".join(item), 0.0)], ITEMS)))
+    assert [found[i]["near_items"] for i in range(6)] == [[], ["7"], ["7"], [], [], []]
+    assert [found[i]["contaminated"] for i in range(6)] == [True, False, False, False, False, False]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     docs = table(spark, [(1, "a b c d e f g h i j k"), (1, "a b c d e f g h i j k")])
     items = spark.createDataFrame([(1, "a b c d e f g h i j", 0.0)], ITEMS)
