@@ -104,7 +104,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, rare
     )
     joined = keyed.join(candidates, "key", "left").select(
         "doc_id", "row", "candidates",
-        _words(F.col("text")).alias("doc_words"),
+        F.explode(F.array(_words(F.col("text")))).alias("doc_words"),  # split once per row, also where a filter moves below
     )
 
     def occurring(c: Column) -> Column:
