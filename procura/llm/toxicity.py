@@ -115,10 +115,9 @@ def _lexicon(sample: DataFrame) -> dict[str, float]:
         for frame in frames:
             for text, label in zip(frame["text"], frame["label"]):
                 (toxic if label else clean).update({t for w in set(TOKEN.findall(text)) for t in _terms(_plain(w))})
-        terms = list(toxic)  # only these can count as toxic
-        yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
-        rest = [t for t in clean if t not in toxic]
-        yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [clean[t] for t in rest]})
+        terms = list(toxic | clean)
+        if terms:  # a task without rows has none
+            yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
 
     size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     counts = sample.select("text", "label").mapInPandas(count, "term string, toxic long, clean long")

@@ -34,3 +34,11 @@ def test_without_labels_or_rows(spark):
     docs, none = table(spark, [(1, "a"), (2, None)]), spark.createDataFrame([], LABELS)
     assert {r["score"] for r in toxicity_scores(docs, none).collect()} == {0.0}
     assert toxicity_scores(spark.createDataFrame([], SCHEMA), none).count() == 0
+
+
+def test_training_rows_spread_over_many_mostly_empty_tasks(spark):
+    rows = [(i, "you zorgh!" if i % 4 == 0 else "a mild text") for i in range(40)]  # invented insult
+    docs = table(spark, [*rows, (3, "a mild text")]).repartition(150)
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(40)], LABELS)
+    found = toxicity_scores(docs, labels).collect()
+    assert len(found) == 41 and len({r["score"] for r in found if r["doc_id"] == 3}) == 1
