@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Decimal types for values stored with 2 places (money) and 4 places (rates).
 MONEY = "decimal(22,2)"
 RATE = "decimal(22,4)"
+# Prices and rates enter sums with this many places, more than they are stored with, so that only results are rounded.
+PRICE_PLACES, RATE_PLACES = 6, 8
 # Exact sums are cast to this many integer digits before division, which
 # leaves 18 fractional digits in the quotient: ample for an exact half-even.
 _SUM_INT_DIGITS = 20

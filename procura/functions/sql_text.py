@@ -20,9 +20,9 @@ def nan_null(x: str) -> str:
 
 ENRICHED = f"""enriched as (
   select *,
-    cast(cast({nan_null('unit_cost')} as decimal(24,2)) * quantity as decimal(28,2)) as value_dec,
-    cast(cast({nan_null('defect_rate')} as decimal(22,4)) as decimal(22,4)) as defect_dec,
-    cast({nan_null('unit_cost')} as decimal(22,2)) as cost_dec,
+    cast(cast({nan_null('unit_cost')} as decimal(24,6)) * quantity as decimal(28,2)) as value_dec,
+    cast({nan_null('defect_rate')} as decimal(20,8)) as defect_dec,
+    cast({nan_null('unit_cost')} as decimal(20,6)) as cost_dec,
     date_diff('day', promised_delivery_date, actual_delivery_date) as days_late,
     case when actual_delivery_date is null or promised_delivery_date is null then null
          when date_diff('day', promised_delivery_date, actual_delivery_date) <= 0 then 1 else 0 end as on_time_flag,

@@ -6,18 +6,14 @@ once.  Ids are compared trimmed and upper-cased; null equals nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.functions import sql_text as S
 from procura.functions.keys import supplier_key
 from procura.functions.numeric import nan_to_null, sum_to_double, to_decimal
 from procura.operators.current import current_orders
-
-
-def _money(price: str, quantity: str = "quantity") -> Column:
-    """price times quantity to 2 places; null if either is null or NaN."""
-    return (to_decimal(F.col(price), 2) * F.col(quantity).cast("decimal(10,0)")).cast("decimal(28,2)")
+from procura.operators.enrich import total_value_exact
 
 
 def match_invoices(invoices: DataFrame, orders: DataFrame) -> DataFrame:
@@ -30,7 +26,7 @@ def match_invoices(invoices: DataFrame, orders: DataFrame) -> DataFrame:
 
     Lines without a known order take no part in the join with the orders, so they cannot gather in one task."""
     lines = invoices.dropDuplicates(["invoice_line_id"]).select(
-        "invoice_line_id", "quantity", nan_to_null(F.col("unit_price")).alias("price"), _money("unit_price").alias("amount"),
+        "invoice_line_id", "quantity", nan_to_null(F.col("unit_price")).alias("price"), total_value_exact("unit_price").alias("amount"),
         supplier_key("supplier_id").alias("supplier"), supplier_key("po_id").alias("po"), supplier_key("invoice_no").alias("number"),
     )
     bill = ["supplier", "po", "number"]
@@ -75,10 +71,10 @@ def reconcile_payments(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     lines = invoices.dropDuplicates(["invoice_line_id"])
     nothing = F.lit(None).cast("decimal(28,2)")
     money = received.select(
-        supplier_key("supplier_id").alias("supplier_id"), _money("unit_cost").alias("received"), nothing.alias("billed"), nothing.alias("paid")
+        supplier_key("supplier_id").alias("supplier_id"), total_value_exact("unit_cost").alias("received"), nothing.alias("billed"), nothing.alias("paid")
     ).unionByName(
         lines.select(
-            supplier_key("supplier_id").alias("supplier_id"), nothing.alias("received"), _money("unit_price").alias("billed"),
+            supplier_key("supplier_id").alias("supplier_id"), nothing.alias("received"), total_value_exact("unit_price").alias("billed"),
             to_decimal(F.col("paid_amount"), 2).cast("decimal(28,2)").alias("paid"),
         )
     )
@@ -97,7 +93,7 @@ def reconcile_payments(orders: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 _LINES = f"""lines as (select distinct on (invoice_line_id) invoice_line_id, quantity, {S.nan_null('unit_price')} as price,
-  {S.nan_null('paid_amount')} as paid, cast(cast({S.nan_null('unit_price')} as decimal(24,2)) * quantity as decimal(28,2)) as amount,
+  {S.nan_null('paid_amount')} as paid, cast(cast({S.nan_null('unit_price')} as decimal(24,6)) * quantity as decimal(28,2)) as amount,
   upper(trim(supplier_id)) as s, upper(trim(po_id)) as p, upper(trim(invoice_no)) as n from invoices)"""
 
 MATCH_INVOICES_SQL = S.with_clause(S.CURRENT, _LINES) + f"""

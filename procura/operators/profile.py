@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.functions import sql_text as S
-from procura.functions.numeric import to_decimal
+from procura.functions.numeric import RATE_PLACES, to_decimal
 from procura.operators.current import current_orders
 from procura.operators.enrich import with_delivery_metrics
 from procura.operators.ordering import with_global_order
@@ -48,7 +48,7 @@ def overall_kpis(orders: DataFrame) -> DataFrame:
     enriched = with_delivery_metrics(current_orders(orders))
     flag_sum = F.sum("on_time_flag").cast("double")
     flag_n = F.count("on_time_flag")
-    defect = to_decimal(F.col("defect_rate"), 4)
+    defect = to_decimal(F.col("defect_rate"), RATE_PLACES)
     return enriched.agg(
         F.when(flag_n > 0, F.lit(1.0) - flag_sum / flag_n).alias("late_rate"),
         F.when(F.count(defect) > 0, F.sum(defect).cast("double") / F.count(defect)).alias(

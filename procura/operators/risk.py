@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from procura.functions import sql_text as S
 from procura.functions.dates import month_label
 from procura.functions.keys import supplier_key
-from procura.functions.numeric import fraction_half_even, half_even, nan_to_null, ratio_half_even
+from procura.functions.numeric import RATE_PLACES, fraction_half_even, half_even, nan_to_null, ratio_half_even
 from procura.operators.current import current_orders
+from procura.operators.enrich import total_value_exact
 from procura.operators.joins import bounded_broadcast
 
 PEAK_MONTHS = (10, 11, 12)
@@ -35,7 +36,7 @@ PEAK_EXTRA_DELAY = "2.5"
 
 # Rates and multipliers have at most 4 places; these types keep 13-14 places in
 # every intermediate result, well inside Spark's 38-digit decimals.
-_RATE = "decimal(8,4)"
+_RATE = "decimal(12,8)"
 _PROB = "decimal(16,14)"
 
 
@@ -84,7 +85,7 @@ def late_risk(orders: DataFrame, master: DataFrame, seasons: DataFrame) -> DataF
     rounded once, as fractions of whole numbers, so that exact ties go to the even side.  All are null
     without a supplier, an order month or a positive multiplier."""
     scored = with_supplier_and_season(current_orders(orders), master, seasons)
-    r, m = (F.round(nan_to_null(F.col(c)) * 10000).cast("bigint") for c in ("_r", "_m"))
+    r, m = (F.round(nan_to_null(F.col(c)) * 10**RATE_PLACES).cast("bigint") for c in ("_r", "_m"))
     known = F.col("_known") & F.col("po_date").isNotNull() & r.isNotNull()
     gap = m - F.least(m, r)
     late_tenths = m * 10 - F.least(m, r) * int(10 * (1 - float(NOT_DELAYED_LATE_SHARE)))
@@ -123,9 +124,7 @@ def open_order_risk(orders: DataFrame, master: DataFrame, seasons: DataFrame) ->
 
 def open_exposure_by_country(orders: DataFrame, master: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per supplier country: open orders, their value and the value expected to arrive late."""
-    value = (nan_to_null(F.col("unit_cost")).cast("decimal(20,2)") * F.col("quantity").cast("decimal(10,0)")).cast(
-        "decimal(18,2)"
-    )
+    value = total_value_exact().cast("decimal(18,2)")
     open_ = current_orders(orders).filter(F.col("actual_delivery_date").isNull()).withColumn("_value", value)
     months = _scored_months(
         open_.filter(F.col("_value").isNotNull()), master, seasons, F.sum("_value").cast("decimal(20,2)").alias("_value")
@@ -300,7 +299,7 @@ from ({_BANDS_WITH_KEY}) where out_of_band is not null group by key
 """
 
 OPEN_EXPOSURE_BY_COUNTRY_SQL = _RISK_CTES + f"""
-, v as (select country, cast(case when isnan(unit_cost) then null else unit_cost end as decimal(20,2)) * quantity as value, p_late
+, v as (select country, cast(case when isnan(unit_cost) then null else unit_cost end as decimal(20,6)) * quantity as value, p_late
   from scored where actual_delivery_date is null and key is not null and po_date is not null)
 select country as country_of_origin, count(*)::bigint as open_orders,
   {S.half_even_ratio('sum(value)', '1', 2, 2)} as open_value,
@@ -332,9 +331,7 @@ def open_order_aging(orders: DataFrame, as_of: str = "2024-07-01") -> DataFrame:
     cur = current_orders(orders).filter(
         F.col("actual_delivery_date").isNull() & F.col("po_date").isNotNull() & (F.col("po_date") <= day)
     )
-    value = (nan_to_null(F.col("unit_cost")).cast("decimal(20,2)") * F.col("quantity").cast("decimal(10,0)")).cast(
-        "decimal(18,2)"
-    )
+    value = total_value_exact().cast("decimal(18,2)")
     rows = cur.select(
         category_key("category").alias("category"),
         age_bucket(F.datediff(day, F.col("po_date"))).alias("age_bucket"),
@@ -351,7 +348,7 @@ def open_order_aging(orders: DataFrame, as_of: str = "2024-07-01") -> DataFrame:
 OPEN_ORDER_AGING_SQL = S.with_clause(S.CURRENT) + """
 , o as (select lower(trim(regexp_replace(category, '[\\s\\xa0]+', ' ', 'g'))) as category,
    date_diff('day', po_date, date '2024-07-01') as age, promised_delivery_date < date '2024-07-01' as overdue,
-   cast(cast(case when isnan(unit_cost) then null else unit_cost end as decimal(20,2)) * quantity as decimal(18,2)) as value
+   cast(cast(case when isnan(unit_cost) then null else unit_cost end as decimal(20,6)) * quantity as decimal(18,2)) as value
   from current_orders where actual_delivery_date is null and po_date is not null and po_date <= date '2024-07-01')
 select category, case when age <= 30 then '0-30' when age <= 60 then '31-60' when age <= 90 then '61-90' else '91+' end
   as age_bucket, count(*)::bigint as open_orders, count(*) filter (where coalesce(overdue, false))::bigint as overdue_orders,

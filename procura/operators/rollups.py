@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from procura.functions import sql_text as S
 from procura.functions.dates import month_index, month_label
 from procura.functions.keys import category_key, country_key, supplier_key
-from procura.functions.numeric import half_even, ratio_decimal_half_even, ratio_half_even, sum_to_double, to_decimal
+from procura.functions.numeric import PRICE_PLACES, RATE_PLACES, half_even, ratio_decimal_half_even, ratio_half_even, sum_to_double, to_decimal
 from procura.operators.current import current_orders
 from procura.operators.enrich import with_delivery_metrics
 
@@ -39,8 +39,8 @@ def kpi_inputs(orders: DataFrame) -> DataFrame:
     """Order rows with the per-row inputs of the KPIs and the grouping keys."""
     return with_delivery_metrics(orders, keep_exact_value=True).withColumns(
         {
-            "defect_dec": to_decimal(F.col("defect_rate"), 4),
-            "cost_dec": to_decimal(F.col("unit_cost"), 2),
+            "defect_dec": to_decimal(F.col("defect_rate"), RATE_PLACES),
+            "cost_dec": to_decimal(F.col("unit_cost"), PRICE_PLACES),
             "supplier_key": supplier_key("supplier_id"),
             "category_key": category_key("category"),
             "country_key": country_key("country_of_origin"),
@@ -76,9 +76,9 @@ def scorecard_measures() -> list[Column]:
         F.col("n_orders").alias("total_orders"),
         on_time.alias("on_time_count"),
         ratio_half_even(F.col("sum_days_late"), F.col("n_days_late"), 2).alias("avg_days_late"),
-        ratio_half_even(F.col("sum_defect"), F.col("n_defect"), 4, num_places=4).alias("avg_defect_rate"),
+        ratio_half_even(F.col("sum_defect"), F.col("n_defect"), 4, num_places=RATE_PLACES).alias("avg_defect_rate"),
         sum_to_double(F.col("sum_value")).alias("total_spend"),
-        ratio_half_even(F.col("sum_cost"), F.col("n_cost"), 2, num_places=2).alias("avg_unit_cost"),
+        ratio_half_even(F.col("sum_cost"), F.col("n_cost"), 2, num_places=PRICE_PLACES).alias("avg_unit_cost"),
         ratio_half_even(on_time, F.col("n_orders"), 4).alias("on_time_pct"),
     ]
 
@@ -89,7 +89,7 @@ def trend_measures() -> list[Column]:
         F.col("n_orders").alias("order_count"),
         ratio_half_even(F.col("n_on_time"), F.col("n_flagged"), 4).alias("on_time_pct"),
         ratio_half_even(F.col("sum_days_late"), F.col("n_days_late"), 2).alias("avg_days_late"),
-        ratio_half_even(F.col("sum_defect"), F.col("n_defect"), 4, num_places=4).alias("avg_defect_rate"),
+        ratio_half_even(F.col("sum_defect"), F.col("n_defect"), 4, num_places=RATE_PLACES).alias("avg_defect_rate"),
         sum_to_double(F.col("sum_value")).alias("total_spend"),
     ]
 
@@ -377,16 +377,16 @@ _KPI_SELECT = f"""
   count(*)::bigint as total_orders,
   coalesce(sum(on_time_flag), 0)::bigint as on_time_count,
   {S.half_even_ratio('sum(days_late)', 'count(days_late)', 2)} as avg_days_late,
-  {S.half_even_ratio('sum(defect_dec)', 'count(defect_dec)', 4, 4)} as avg_defect_rate,
+  {S.half_even_ratio('sum(defect_dec)', 'count(defect_dec)', 4, RATE_PLACES)} as avg_defect_rate,
   {S.money('sum(value_dec)')} as total_spend,
-  {S.half_even_ratio('sum(cost_dec)', 'count(cost_dec)', 2, 2)} as avg_unit_cost,
+  {S.half_even_ratio('sum(cost_dec)', 'count(cost_dec)', 2, PRICE_PLACES)} as avg_unit_cost,
   {S.half_even_ratio('coalesce(sum(on_time_flag), 0)', 'count(*)', 4)} as on_time_pct"""
 
 _TREND_SELECT = f"""
   count(*)::bigint as order_count,
   {S.half_even_ratio('sum(on_time_flag)', 'count(on_time_flag)', 4)} as on_time_pct,
   {S.half_even_ratio('sum(days_late)', 'count(days_late)', 2)} as avg_days_late,
-  {S.half_even_ratio('sum(defect_dec)', 'count(defect_dec)', 4, 4)} as avg_defect_rate,
+  {S.half_even_ratio('sum(defect_dec)', 'count(defect_dec)', 4, RATE_PLACES)} as avg_defect_rate,
   {S.money('sum(value_dec)')} as total_spend"""
 
 SUPPLIER_KPIS_SQL = S.with_clause(S.CURRENT, S.ENRICHED) + f"""

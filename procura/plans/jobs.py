@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import changes, enrich, history, invoices, joins, logit, profile, quality, risk, rollups, sampling, signals, sketches
+from procura.operators import billing, changes, durations, enrich, history, invoices, joins, logit, profile, quality, risk, rollups, sampling, signals, sketches
 from procura.operators.current import current_orders
 from procura.operators.ordering import materialise
 from procura.plans import incremental, publish
@@ -418,3 +418,25 @@ def match_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines.filter("is_payable").select("invoice_line_id", "amount").write.parquet(f"{run}/payments")
     lines.filter("not is_payable").select("invoice_line_id", "amount", "reasons").write.parquet(f"{run}/exceptions")
     return lines
+
+
+def payment_allocation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which received orders each payment settles, a supplier's oldest first, and what stays unpaid or unused."""
+    return billing.payment_allocation(_orders(spark, tables_dir), load(spark, tables_dir, "invoices"))
+
+
+def invoice_price_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoiced price beside the order price known on the invoice date."""
+    return billing.invoice_price_as_of(
+        load(spark, tables_dir, "invoices"), _orders(spark, tables_dir), load(spark, tables_dir, "po_updates")
+    )
+
+
+def similar_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices of a supplier that are close in date and amount but carry different numbers."""
+    return billing.similar_invoices(load(spark, tables_dir, "invoices"))
+
+
+def delivery_time_survival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier, the share of orders still undelivered by days since ordering, open orders included."""
+    return durations.delivery_time_survival(_orders(spark, tables_dir))

@@ -8,9 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from procura.functions.numeric import quotient_change
-from procura.operators import risk, sampling, signals
+from procura.operators import invoices, profile, risk, rollups, sampling, signals
 from procura.operators.ordering import with_global_order
-from procura.sources.schemas import PURCHASE_ORDERS
+from procura.sources.schemas import INVOICES, PURCHASE_ORDERS
 
 
 def test_seasonal_shares_of_a_trillion_orders(spark):
@@ -69,3 +69,32 @@ def test_ranking_a_small_table_writes_few_files(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", setting)
     assert written() - before <= 16
+
+
+def _orders(spark, costs_and_rates, quantity=10):
+    day = dt.date(2024, 5, 1)
+    rows = [
+        (f"PO-{i:05}", "SUP-001", "Packaging", "Peru", day + dt.timedelta(i), day, day, cost, quantity, rate, dt.datetime(2024, 5, 2))
+        for i, (cost, rate) in enumerate(costs_and_rates)
+    ]
+    return spark.createDataFrame(rows, PURCHASE_ORDERS)
+
+
+def test_means_of_finer_prices_and_rates_are_rounded_once(spark):
+    orders = _orders(spark, [(1.006, 0.00016), (1.007, 0.00016), (1.001, 0.00011)])
+    for rollup in (rollups.supplier_kpis(orders), rollups.monthly_trends(orders)):
+        row = rollup.first().asDict()
+        assert row["avg_defect_rate"] == 0.0001  # 0.0001433; rates rounded first would give 0.0002
+        assert row.get("avg_unit_cost", 1.0) == 1.0  # 1.00467; prices rounded first would give 1.01
+        assert row["total_spend"] == 30.14
+    assert abs(profile.overall_kpis(orders).first()["mean_defect_rate"] - 0.00043 / 3) < 1e-12
+    halves = signals.defect_escalation(orders).first()
+    assert (halves["first_half_mean"], halves["second_half_mean"]) == (0.00016, 0.000135)
+
+
+def test_amounts_of_finer_prices_are_rounded_once(spark):
+    orders, day = _orders(spark, [(0.125, 0.0)], 1000), dt.date(2024, 5, 3)
+    bills = spark.createDataFrame([(1, "R-1", day, "SUP-001", "PO-00000", 1000, 0.125, day, 125.0)], INVOICES)
+    assert invoices.match_invoices(bills, orders).first()["amount"] == 125.0
+    money = invoices.reconcile_payments(orders, bills).first()
+    assert (money["received_value"], money["billed_value"], money["unpaid_value"]) == (125.0, 125.0, 0.0)
