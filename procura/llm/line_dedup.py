@@ -30,7 +30,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Returns all columns of ``docs``, with ``text`` replaced by the lines left, plus ``n_lines`` and ``n_removed``.
     First is the smallest doc_id (rows without one come last), then the earliest line.  A line that repeats without
-    a neighbour stays.  A null text stays null with 0 lines; a text whose lines are all copies becomes empty.  Rows
+    a neighbour stays, and so do two neighbouring lines without letters or digits, unless the lines beside them go with them.  A null text stays null with 0 lines; a text whose lines are all copies becomes empty.  Rows
     equal in doc_id and text count as one document and all stay as they are; a passage repeated inside one document
     is removed too, unless it overlaps its first copy."""
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
@@ -41,6 +41,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     pairs = (
         _with_lines(packed.select("doc_id", "text", "key"))
         .select("doc_id", "key", F.posexplode(F.transform(following, lambda x, i: F.concat(F.col("lines")[i], F.lit("\n"), x))).alias("no", "passage"))
+        .where(F.col("passage").rlike(r"[\p{L}\p{N}]"))  # blank lines and closing braces make no passage
         .select(place.alias("place"), F.unhex(F.sha2(F.col("passage").cast("binary"), 256)).alias("digest"))
     )
     repeated = pairs.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("latest")).where(F.col("first") != F.col("latest"))

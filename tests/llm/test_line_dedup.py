@@ -47,6 +47,32 @@ def test_overlapping_copies_and_single_lines_stay(spark):
     assert [found[i]["text"] for i in (1, 2, 3, 4)] == ["a\na\na", "b\nc\nd", "c\nx\nb", "e\ne"]
 
 
+def test_blank_lines_and_braces_are_no_passage(spark):
+    spaced = ["One text.\n\n\nIts end.", "Another one.\n\n\nAnd its end."]
+    code = ["if (a) {\n  for (b) {\n    c();\n  }\n}", "while (d) {\n  if (e) {\n    f();\n  }\n}"]
+    shared = ["first\nx = 1\n}\n\ny = 2", "second\nx = 1\n}\n\ny = 2"]
+    found = results(remove_repeated_lines(table(spark, enumerate([*spaced, *code, *shared]))))
+    assert [found[i]["text"] for i in range(5)] == [*spaced, *code, shared[0]]
+    assert found[5]["text"] == "second"
+
+
+def test_same_lines_left_as_by_comparing_every_pair(spark):
+    rng = random.Random(8)
+    lines = ["alpha", "beta", "gamma 1", "}", "", "  )", "été", "delta", "x"]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 9)))) for i in rng.sample(range(900), 120)]
+    first, kept = {}, {}
+    for i, text in sorted(rows):
+        own, gone = text.split("\n"), set()
+        for n, pair in enumerate(zip(own, own[1:])):
+            if any(c.isalnum() for c in "".join(pair)):
+                doc, place = first.setdefault(pair, (i, n))
+                if doc != i or n > place + 1:
+                    gone |= {n, n + 1}
+        kept[i] = "\n".join(x for n, x in enumerate(own) if n not in gone)
+    found = results(remove_repeated_lines(table(spark, rows)))
+    assert {i: r["text"] for i, r in found.items()} == kept
+
+
 def test_odd_rows(spark):
     rows = [(1, "a\nb"), (2, "a\nb"), (3, None), (4, ""), (5, "one line"), (6, "one line"), (7, "\n\n\n\n"), (8, "a\nb\n")]
     found = results(remove_repeated_lines(table(spark, rows)))
