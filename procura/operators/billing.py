@@ -14,7 +14,7 @@ from procura.functions.keys import supplier_key
 from procura.functions.numeric import half_even, nan_to_null, to_decimal
 from procura.operators.current import current_orders
 from procura.operators.enrich import total_value_exact
-from procura.operators.ordering import with_global_order
+from procura.operators.ordering import materialise, with_global_order
 
 #: Debts and payments that meet in one slice of a supplier's money, on average.
 SLICE_ROWS = 16
@@ -26,7 +26,8 @@ def _spans(rows: DataFrame, order: list[Column]) -> DataFrame:
     summed = summed.withColumn("start", F.col("end") - F.col("value"))
     first = summed.groupBy("supplier").agg(F.min("start").alias("base")).withColumnRenamed("supplier", "own")
     joined = summed.join(first, F.col("supplier").eqNullSafe(F.col("own")))
-    return joined.select(*rows.columns, (F.col("start") - F.col("base")).alias("start"), (F.col("end") - F.col("base")).alias("end"))
+    spans = joined.select(*rows.columns, (F.col("start") - F.col("base")).alias("start"), (F.col("end") - F.col("base")).alias("end"))
+    return materialise(spans)
 
 
 def payment_allocation(orders: DataFrame, invoices: DataFrame) -> DataFrame:
