@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import billing, changes, durations, enrich, history, invoices, joins, logit, profile, quality, risk, rollups, sampling, signals, sketches
+from procura.operators import billing, changes, durations, enrich, history, invoices, joins, logit, profile, quality, restatements, risk, rollups, sampling, signals, sketches
 from procura.operators.current import current_orders
 from procura.operators.ordering import materialise
 from procura.plans import incremental, publish
@@ -440,3 +440,8 @@ def similar_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_time_survival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per supplier, the share of orders still undelivered by days since ordering, open orders included."""
     return durations.delivery_time_survival(_orders(spark, tables_dir))
+
+
+def spend_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order month's spend as it was known at every later month end, with the change since the one before."""
+    return restatements.spend_restatements(_orders(spark, tables_dir), load(spark, tables_dir, "po_updates"))
