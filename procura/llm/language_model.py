@@ -5,6 +5,10 @@ next shorter one; each shard of every length is written as arrays sorted by hash
 Workers map those files into memory and look grams up by binary search, so a worker
 holds only the pages it touches.
 
+Between tasks, grams travel as sorted and compressed columns of word numbers.  Frequent
+words have the same small numbers everywhere; which words those are is estimated from
+a share of the texts and bears on the size of the data alone.
+
 The folder of the arrays must be one that every worker can open as a file, such as a
 shared mount.
 """
@@ -15,6 +19,7 @@ import os
 import pickle
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +35,10 @@ FOLDS, HELD_OUT = 7, 2
 #: Of each gram: how often it occurs, after how many words (for the longest grams, how often), how often another word
 #: follows, how many different ones do, and how many follow once and twice.  What follows is counted as in the second.
 SUMS = ["total", "before", "followed", "after", "once", "twice"]
+#: How many words are numbered alike everywhere, and the share of texts they are taken from.
+COMMON_WORDS, COMMON_SHARE = 1 << 17, 0.05
+#: Files of each length that a worker process keeps open at most.
+OPEN_FILES = 250
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -79,21 +88,52 @@ def _least(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
-def _packed(keys: np.ndarray, gram: list[np.ndarray], sums: list[np.ndarray], shards: int):
-    """A record batch of shard and packed grams.  Words are numbered within each pack, which takes fewer bytes than hashes."""
+def _squeezed(column: np.ndarray) -> tuple[str, bytes]:
+    """Type and compressed bytes of whole numbers from 0, all first bytes before all second ones and so on."""
+    import pyarrow as pa
+
+    least = _least(column)
+    return least.dtype.str, pa.compress(least.view(np.uint8).reshape(len(least), -1).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _restored(column: tuple[str, bytes], size: int) -> np.ndarray:
     import pyarrow as pa
 
-    shard = _shard(keys, shards)
+    kind = np.dtype(column[0])
+    data = pa.decompress(column[1], size * kind.itemsize, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(-1, size).T).view(kind).ravel().astype(np.int64)
+
+
+def _packed(keys: np.ndarray, gram: list[np.ndarray], sums: list[np.ndarray], shards: int, common: np.ndarray):
+    """A record batch of shard and packed grams.  Words have their place in ``common`` as number, others follow it."""
+    import pyarrow as pa
+
+    shard, by_hash = _shard(keys, shards), np.argsort(common)
     edges = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(keys)]
     numbers, packs = [], []
     for a, b in zip(edges, edges[1:]):
         if b > a:
             words, places = np.unique(np.concatenate([w[a:b] for w in gram]), return_inverse=True)
+            number = by_hash[np.minimum(np.searchsorted(common, words, sorter=by_hash), len(common) - 1)]
+            rare = common[number] != words
+            number[rare] = len(common) + np.arange(rare.sum())
+            columns = np.split(number[places], len(gram))
+            order = np.argsort(columns[0] << 32 | columns[min(1, len(gram) - 1)])
+            columns = [c[order] for c in columns]
+            columns[0] = np.diff(columns[0], prepend=0)
             numbers.append(int(shard[a]))
-            packs.append(pickle.dumps((words, np.split(_least(places), len(gram)), [_least(v[a:b]) for v in sums], None), 5))
+            packs.append(pickle.dumps((b - a, words[rare], [_squeezed(c) for c in columns], [_squeezed(v[a:b][order]) for v in sums]), 5))
     return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packs, pa.binary())], names=["shard", "pack"])
 
 
+def _unpacked(pack: tuple, common: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The grams and sums of a pack."""
+    size, rare, columns, sums = pack
+    words, columns = np.concatenate([common, rare]), [_restored(c, size) for c in columns]
+    columns[0] = np.cumsum(columns[0])
+    return [words[c] for c in columns], [_restored(v, size) for v in sums]
+
+
 def _by_shard(batches: Iterator) -> Iterator:
     """(shard, its packs) from batches sorted by shard."""
     held, last = [], None
@@ -108,48 +148,54 @@ def _by_shard(batches: Iterator) -> Iterator:
         yield last, held
 
 
-def _write_arrays(folder: str, name: str, shard: int, keys: np.ndarray, **counts: np.ndarray) -> None:
-    """Saves the sorted keys of one shard and their counts, in as few bytes as the largest needs.
+def _write_arrays(path: str, keys: np.ndarray, sums: list[np.ndarray]) -> None:
+    """Saves the sorted keys of one shard and their sums.  Most keys share their sums with many others, so each
+    different row of sums is kept once and keys have its number.
 
     Written under another name first: a task that is run again, or twice at once, leaves whole files."""
-    values = np.empty(len(keys), [(k, np.min_scalar_type(int(v.max()))) for k, v in counts.items()])
-    for k, v in counts.items():
-        values[k] = v
-    for part, array in (("values", values), ("keys", keys)):
-        path = f"{folder}/{name}-{part}-{shard}.npy"
-        with open(own := f"{path}.{os.getpid()}-{os.urandom(4).hex()}", "wb") as f:
-            np.save(f, array)
-        os.replace(own, path)
+    rows = np.stack(sums, axis=1)
+    mix = np.zeros(len(keys), np.uint64)
+    for v in sums:
+        mix = mixed(mix * np.uint64(3) ^ v.astype(np.uint64))
+    _, first, number = np.unique(mix, return_index=True, return_inverse=True)
+    number = _least(number)
+    with open(own := f"{path}.{os.getpid()}-{os.urandom(4).hex()}", "wb") as f:
+        for part in (np.array([len(keys), len(first), number.itemsize]), rows[first], keys, number):
+            f.write(part.tobytes())
+    os.replace(own, path)
+
+
+def _mapped_arrays(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Keys, the number of each one's sums, and the sums; None if the shard has no grams."""
+    if not os.path.exists(path):
+        return None
+    data = np.memmap(path, np.uint8, "r")
+    size, different, width = data[:24].view(np.int64).tolist()
+    sums = 24 + 8 * len(SUMS) * different
+    keys = sums + 8 * size
+    return data[sums:keys].view(np.uint64), data[keys:].view(f"u{width}"), np.array(data[24:sums].view(np.int64).reshape(-1, len(SUMS)))
 
 
 class _Arrays:
-    """Sorted keys and their values of all shards, mapped into memory when first needed."""
-
-    def __init__(self, folder: str, name: str, shards: int):
-        self.folder, self.name, self.shards, self.open = folder, name, shards, {}
-
-    def _shard_arrays(self, shard: int) -> list[np.ndarray] | None:
-        if shard not in self.open:
-            paths = [f"{self.folder}/{self.name}-{part}-{shard}.npy" for part in ("keys", "values")]
-            self.open[shard] = [np.load(p, mmap_mode="r") for p in paths] if os.path.exists(paths[0]) else None
-        return self.open[shard]
-
-    def find(self, keys: np.ndarray, shards: np.ndarray, *fields: str) -> list[np.ndarray]:
-        """Each field's value for every key, 0 for keys that are absent."""
-        out = [np.zeros(len(keys)) for _ in fields]
-        order = np.lexsort((keys, shards))
-        edges = np.searchsorted(shards[order], np.arange(self.shards + 1))
+    """Keys and sums of all shards of one length, mapped into memory when needed."""
+
+    def __init__(self, folder: str, length: int, shards: int):
+        self.shards = shards
+        self.arrays = lru_cache(OPEN_FILES)(lambda shard: _mapped_arrays(f"{folder}/grams{length}-{shard}"))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """A row of SUMS for every key, 0 for keys that are absent."""
+        different, place = np.unique(keys, return_inverse=True)
+        out = np.zeros((len(different), len(SUMS)))
+        edges = np.searchsorted(_shard(different, self.shards), np.arange(self.shards + 1))
         for shard in np.flatnonzero(np.diff(edges)).tolist():
-            if not (arrays := self._shard_arrays(shard)):
-                continue
-            rows = order[edges[shard] : edges[shard + 1]]
-            at = np.searchsorted(arrays[0], keys[rows])
-            hit = at < len(arrays[0])
-            hit[hit] = arrays[0][at[hit]] == keys[rows[hit]]
-            values = arrays[1][at[hit]]
-            for result, field in zip(out, fields):
-                result[rows[hit]] = values[field]
-        return out
+            if arrays := self.arrays(shard):
+                there, number, sums = arrays
+                wanted = different[edges[shard] : edges[shard + 1]]
+                at = np.minimum(np.searchsorted(there, wanted), len(there) - 1)
+                hit = there[at] == wanted
+                out[edges[shard] + np.flatnonzero(hit)] = sums[number[at[hit]]]
+        return out[place]
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -165,6 +211,22 @@ def _discounts(n1: float, n2: float, n3: float, n4: float) -> list[float]:
     return [0.0, *(min(max(k - (k + 1) * y * b / a, 0.1), k) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))]
 
 
+def _common_words(docs: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words in a share of the texts, the most frequent first."""
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for _, data, bounds in pieces(batches):
+            words, n = np.unique(_tokens(data, bounds, 1)[0][0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    words = docs.sample(COMMON_SHARE, seed=0).select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "word long, n long")
+    most = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()["word"].to_numpy()
+    most = most.view(np.uint64)
+    return np.concatenate([[START, END], most[(most != START) & (most != END)]])
+
+
 def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
     """Counts the grams of up to ``order`` words of ``docs`` and writes the model's arrays to ``folder``; returns what else
     scoring needs."""
@@ -175,6 +237,7 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
         raise ValueError(f"the model's folder must be one that workers can open as a file, not {folder}")
     shards = min(1 << 16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     os.makedirs(folder, exist_ok=True)
+    common = _common_words(docs)
 
     def count(batches: Iterator) -> Iterator:
         # Grams are summed over about 3 million tokens before they are sent.
@@ -186,7 +249,7 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
             if held and (piece is None or size >= 3_000_000):
                 gram = [np.concatenate(x) for x in zip(*held)]
                 held, size = [], 0
-                yield _packed(*_merged(gram, [np.ones(len(gram[0]), np.int64)]), shards)
+                yield _packed(*_merged(gram, [np.ones(len(gram[0]), np.int64)]), shards, common)
 
     def shorten(length: int):
         """Writes the arrays of grams of ``length`` words and sends on what they say of those one word shorter, with the
@@ -196,17 +259,14 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
             import pyarrow as pa
 
             for shard, packs in _by_shard(batches):
-                numbers = sum((p[3] for p in packs if p[3] is not None), np.zeros((order, 6), np.int64))
-                packs = [p for p in packs if p[3] is None]
+                numbers = sum((p for p in packs if isinstance(p, np.ndarray)), np.zeros((order, 6), np.int64))
+                packs = [_unpacked(p, common) for p in packs if isinstance(p, tuple)]
                 if packs:
-                    gram = [np.concatenate([p[0][p[1][i]] for p in packs]) for i in range(length)]
-                    sums = [np.concatenate([p[2][i] for p in packs]).astype(np.int64) for i in range(len(packs[0][2]))]
-                    keys, gram, sums = _merged(gram, sums)
+                    keys, gram, sums = _merged(*([np.concatenate(x) for x in zip(*part)] for part in zip(*packs)))
+                    none = np.zeros(len(keys), np.int64)
                     total, n = sums[0], sums[0] if length == order else sums[1]
-                    kept = {"before": n} if length == order else dict(zip(SUMS, sums))
-                    if length > 1:
-                        kept.pop("total", None)
-                    _write_arrays(folder, f"grams{length}", shard, keys=keys, **kept)
+                    kept = [none, n, none, none, none, none] if length == order else [total if length == 1 else none, *sums[1:]]
+                    _write_arrays(f"{folder}/grams{length}-{shard}", keys, kept)
                     numbers[length - 1] += [*((n == k).sum() for k in (1, 2, 3, 4)), (n > 0).sum(), total.sum()]
                     if length > 1:
                         there = n > 0  # others only come before a word
@@ -214,8 +274,8 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
                         one, none = np.ones(len(n), np.int64), np.zeros(len(n), np.int64)
                         as_end, as_start = [total, one, none, none, none, none], [none, none, n, one, (n == 1).astype(np.int64), (n == 2).astype(np.int64)]
                         shorter = [np.concatenate(x) for x in zip(gram[1:], gram[:-1])]
-                        yield _packed(*_merged(shorter, [np.concatenate(x) for x in zip(as_end, as_start)]), shards)
-                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([pickle.dumps((None, None, None, numbers), 5)], pa.binary())], names=["shard", "pack"])
+                        yield _packed(*_merged(shorter, [np.concatenate(x) for x in zip(as_end, as_start)]), shards, common)
+                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([pickle.dumps(numbers, 5)], pa.binary())], names=["shard", "pack"])
 
         return run
 
@@ -224,7 +284,7 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
 
         for batch in batches:
             for pack in batch.column(1).to_pylist():
-                numbers = pickle.loads(pack)[3].ravel()
+                numbers = pickle.loads(pack).ravel()
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(numbers)), pa.int32()), pa.array(numbers)], names=["place", "n"])
 
     packs = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(count, "shard int, pack binary")
@@ -257,17 +317,18 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        arrays = [_Arrays(folder, f"grams{k + 1}", shards) for k in range(order)]
-        find = lambda gram, *fields: arrays[len(gram) - 1].find(keys := _key(gram), _shard(keys, shards), *fields)
+        arrays = [_Arrays(folder, k + 1, shards) for k in range(order)]
         less = lambda n, discounts: n - discounts[np.minimum(n, 3).astype(int)]
         for rows, data, bounds in pieces(batches):
             grams, text = _tokens(data, bounds, order)
-            seen, preceded = find(grams[-1:], "total", "before")
+            # Each length is looked up once, for the grams that end in a word and for those that come before it.
+            found = [a.find(np.concatenate([_key(grams[-k:]), _key(grams[-k - 1 : -1])])) for k, a in enumerate(arrays[:-1], 1)]
+            found.append(arrays[-1].find(_key(grams)))
+            seen, preceded = found[0][: len(text), :2].T
             chance = (less(preceded, discounts[0]) + free / different) / pairs_seen if total else np.full(len(text), 1 / different)
-            for length in range(2, order + 1):
-                gram, d = grams[-length:], discounts[length - 1]
-                followed, after, once, twice = find(gram[:-1], "followed", "after", "once", "twice")
-                (n,) = find(gram, "before")
+            for d, before, whole in zip(discounts[1:], found, found[1:]):
+                followed, after, once, twice = before[len(text) :, 2:].T
+                n = whole[: len(text), 1]
                 left = d[1] * once + d[2] * twice + d[3] * (after - once - twice)
                 known = np.maximum(followed, 1)
                 chance = np.where(followed > 0, less(n, d) / known + left / known * chance, chance)
@@ -288,4 +349,5 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trigram and base score of every document, learned from six sevenths of them."""
     docs = read_table(spark, tables_dir, "documents")
     model = fit(docs.where(~held_out()), new_run_dir(spark, "model"), order=3)
-    return score(docs, model).withColumn("held_out", held_out())
+    scores = score(docs, model)
+    return scores.select("doc_id", held_out().alias("held_out"), *scores.columns[1:])
