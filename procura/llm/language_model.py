@@ -20,6 +20,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,8 @@ FOLDS, HELD_OUT = 7, 2
 SUMS = ["total", "before", "followed", "after", "once", "twice"]
 #: How many words are numbered alike everywhere, and the share of texts they are taken from.
 COMMON_WORDS, COMMON_SHARE = 1 << 17, 0.05
+#: Grams that a task gathers and sums before it sends them on; this bounds its memory.
+GATHERED = 2_000_000
 #: Files of each length that a worker process keeps open at most.
 OPEN_FILES = 250
 
@@ -126,6 +129,19 @@ def _packed(keys: np.ndarray, gram: list[np.ndarray], sums: list[np.ndarray], sh
     return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packs, pa.binary())], names=["shard", "pack"])
 
 
+def _summed(parts: Iterator, shards: int, common: np.ndarray) -> Iterator:
+    """Packs of all ``parts`` (grams and their sums), added up over many parts at a time."""
+    held, size = [], 0
+    for part in chain(parts, [None]):
+        if part is not None:
+            held.append(part)
+            size += len(part[0][0])
+        if held and (part is None or size >= GATHERED):
+            gram, sums = ([np.concatenate(x) for x in zip(*side)] for side in zip(*held))
+            held, size = [], 0
+            yield _packed(*_merged(gram, sums), shards, common)
+
+
 def _unpacked(pack: tuple, common: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The grams and sums of a pack."""
     size, rare, columns, sums = pack
@@ -240,16 +256,8 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
     common = _common_words(docs)
 
     def count(batches: Iterator) -> Iterator:
-        # Grams are summed over about 3 million tokens before they are sent.
-        held, size = [], 0
-        for piece in _and_end(pieces(batches)):
-            if piece is not None:
-                held.append(_tokens(*piece[1:], order)[0])
-                size += len(held[-1][0])
-            if held and (piece is None or size >= 3_000_000):
-                gram = [np.concatenate(x) for x in zip(*held)]
-                held, size = [], 0
-                yield _packed(*_merged(gram, [np.ones(len(gram[0]), np.int64)]), shards, common)
+        grams = (_tokens(data, bounds, order)[0] for _, data, bounds in pieces(batches))
+        return _summed(((g, [np.ones(len(g[0]), np.int64)]) for g in grams), shards, common)
 
     def shorten(length: int):
         """Writes the arrays of grams of ``length`` words and sends on what they say of those one word shorter, with the
@@ -258,10 +266,15 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
         def run(batches: Iterator) -> Iterator:
             import pyarrow as pa
 
-            for shard, packs in _by_shard(batches):
-                numbers = sum((p for p in packs if isinstance(p, np.ndarray)), np.zeros((order, 6), np.int64))
-                packs = [_unpacked(p, common) for p in packs if isinstance(p, tuple)]
-                if packs:
+            numbers = np.zeros((order, 6), np.int64)
+
+            def shorter() -> Iterator:
+                for shard, packs in _by_shard(batches):
+                    for earlier in (p for p in packs if isinstance(p, np.ndarray)):
+                        numbers[:] += earlier
+                    packs = [_unpacked(p, common) for p in packs if isinstance(p, tuple)]
+                    if not packs:
+                        continue
                     keys, gram, sums = _merged(*([np.concatenate(x) for x in zip(*part)] for part in zip(*packs)))
                     none = np.zeros(len(keys), np.int64)
                     total, n = sums[0], sums[0] if length == order else sums[1]
@@ -272,10 +285,11 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
                         there = n > 0  # others only come before a word
                         gram, total, n = [w[there] for w in gram], total[there], n[there]
                         one, none = np.ones(len(n), np.int64), np.zeros(len(n), np.int64)
-                        as_end, as_start = [total, one, none, none, none, none], [none, none, n, one, (n == 1).astype(np.int64), (n == 2).astype(np.int64)]
-                        shorter = [np.concatenate(x) for x in zip(gram[1:], gram[:-1])]
-                        yield _packed(*_merged(shorter, [np.concatenate(x) for x in zip(as_end, as_start)]), shards, common)
-                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([pickle.dumps(numbers, 5)], pa.binary())], names=["shard", "pack"])
+                        yield gram[1:], [total, one, none, none, none, none]
+                        yield gram[:-1], [none, none, n, one, (n == 1).astype(np.int64), (n == 2).astype(np.int64)]
+
+            yield from _summed(shorter(), shards, common)
+            yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([pickle.dumps(numbers, 5)], pa.binary())], names=["shard", "pack"])
 
         return run
 
@@ -296,11 +310,6 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
     return {"folder": folder, "shards": shards, "order": order, "numbers": numbers.reshape(order, 6).tolist()}
 
 
-def _and_end(items: Iterator) -> Iterator:
-    yield from items
-    yield None
-
-
 def score(docs: DataFrame, model: dict) -> DataFrame:
     """doc_id, n_tokens (one end each included), n_known (tokens seen in training), train_tokens, base_score and score.
 
