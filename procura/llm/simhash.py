@@ -19,7 +19,7 @@ from itertools import accumulate, combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm.columns import read_table
+from procura.llm.columns import document_key, read_table
 from procura.llm.components import connected_components
 from procura.operators.ordering import materialise
 
@@ -28,7 +28,7 @@ CELL = 1024
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``print`` (64 bits as a long) of each row.
+    """``doc_id``, ``key`` (tells rows of one id apart) and ``print`` (64 bits as a long) of each row.
 
     Words are separated by ASCII white space, with A-Z in lower case.  Each run of ``shingle_words`` words, joined by
     spaces, is hashed (XXH64, seed 42); a bit is set if it is set in over half of the hashes.  A text of fewer words is
@@ -51,11 +51,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
 
         for batch in batches:
-            prints = [fingerprint(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], names=["doc_id", "print"])
+            prints = [fingerprint(t.as_py()) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints, pa.int64())], names=["doc_id", "key", "print"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, f"doc_id {kind}, print long")
+    columns = ["doc_id", document_key().alias("key"), F.col("text").cast("binary")]
+    return docs.select(*columns).mapInArrow(run, f"doc_id {kind}, key long, print long")
 
 
 def _bit_planes(prints) -> list[int]:
@@ -141,31 +142,41 @@ def _close_prints(prints: DataFrame, radius: int) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
+def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """Fingerprint of each row and ``first``, the id and key of the first row that links lead to."""
+    made = materialise(fingerprints(docs, shingle_words))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "key"))
+    first = made.groupBy("print").agg(F.min(named).alias("first"))
+    linked = connected_components(_close_prints(first.select("print"), radius))
+    members = first.join(linked, first["print"] == linked["node"], "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component")
+    )
+    smallest = members.groupBy("component").agg(F.min("first").alias("first"))
+    return made.join(members.drop("first").join(smallest, "component").select("print", "first"), "print")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of each row of ``docs``.
 
     Fingerprints that differ in at most ``radius`` bits are linked; component_id is the smallest doc_id that links
     lead to, the row's own included.  Documents without words share the fingerprint 0 and are linked like any other.
     Repeated rows each get their result; rows without doc_id take part, but never name a component."""
-    made = materialise(fingerprints(docs, shingle_words))
-    first = made.groupBy("print").agg(F.min("doc_id").alias("first"))
-    linked = connected_components(_close_prints(first.select("print"), radius))
-    members = first.join(linked, first["print"] == linked["node"], "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component")
-    )
-    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    return made.join(members.join(smallest, "component").select("print", "component_id"), "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
+    return _groups(docs, shingle_words, radius).select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` without near duplicates: of each group the row with the smallest doc_id stays, with all its columns.
 
-    Rows equal in doc_id and text count as one; rows without doc_id stay."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    Rows equal in doc_id and text count as one; rows without doc_id stay.  An id may repeat with other texts: each
+    of its rows is judged by its own group, and one of them stays if all are in one group."""
+    own = F.struct("doc_id", "key")
+    gone = _groups(docs, shingle_words, radius).where(F.col("doc_id").isNotNull() & (own != F.col("first"))).select(
+        F.col("doc_id").alias("gone_id"), F.col("key").alias("gone_key")
+    )
+    same = (docs["doc_id"] == gone["gone_id"]) & (document_key() == gone["gone_key"])
+    return docs.join(gone.distinct(), same, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in ("ab", "cd", "ef"))
+    docs = table(spark, [(1, one), (2, one), (2, other), (3, third), (3, third.upper()), (4, other)])
+    kept = sorted((r["doc_id"], r["text"].lower()) for r in keep_one_of_each_group(docs).collect())
+    assert kept == [(1, one), (2, other), (3, third)]
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e"), (None, "a b c d e"), (4, "a b c d e")], "doc_id long, text string")
