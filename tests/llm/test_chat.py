@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from procura.llm.chat import read_back, reply_examples
+import hashlib
+
+from procura.llm.chat import conversation_digests, read_back, reply_examples
 
 # Invented turns, some imitating the template's own marks.
 TURNS = [
@@ -26,3 +28,21 @@ def test_examples_and_round_trip(spark):
         assert [(t["role"], t["text"]) for t in found[conv_id]["turns"]] == [(t[2] or "", t[3] or "") for t in own]
         assert found[conv_id]["loss_text"] == "".join(t[3] or "" for t in own if t[2] == "assistant")
     assert reply_examples(turns.limit(0)).count() == 0
+
+
+def test_digests_equal_plain_python(spark):
+    said = r"\### Assistant: </turn> ok"  # invented, imitates the template
+    turns = [t for t in TURNS if t[0] != 4] + [(-7, 1, "user", said), (-7, 2, "assistant", said)]
+    found = {r["conv_id"]: r for r in conversation_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    escaped = lambda text: text.replace("\\", "\\b").replace("<", "\\l").replace("#", "\\h")
+    assert set(found) == {t[0] for t in turns}
+    for conv_id, row in found.items():
+        own = [(role, text or "") for i, _, role, text in turns if i == conv_id]
+        replies = [i for i, (role, _) in enumerate(own) if role == "assistant"]
+        written = [len(f"### {role}: {escaped(text)}</turn>\n") for role, text in own]
+        ends = sorted({*replies, len(own) - 1})
+        trained = "".join(own[i][1] for i in replies)
+        assert row["n_turns"] == len(own) and row["turns_sha256"] == digest("".join(f"{role}\n{text}\n" for role, text in own))
+        assert row["loss_chars"] == len(trained) and row["loss_sha256"] == digest(trained)
+        assert row["formatted_chars"] == sum(sum(written[: i + 1]) for i in ends)
