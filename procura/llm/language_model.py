@@ -39,7 +39,7 @@ SUMS = ["total", "before", "followed", "after", "once", "twice"]
 #: How many words are numbered alike everywhere, and the share of texts they are taken from.
 COMMON_WORDS, COMMON_SHARE = 1 << 17, 0.05
 #: Grams that a task gathers and sums before it sends them on; this bounds its memory.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 #: Files of each length that a worker process keeps open at most.
 OPEN_FILES = 250
 
