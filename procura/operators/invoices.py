@@ -24,7 +24,7 @@ def match_invoices(invoices: DataFrame, orders: DataFrame) -> DataFrame:
     wrong_supplier, wrong_price (none matches), and overbilled: the order's billed units up to this line, lines billed
     again left out, exceed the largest ordered quantity.
 
-    Lines without a known order take no part in the join with the orders, so they cannot gather in one task."""
+    Lines without a known order are set aside before billed units are summed, so they cannot gather in one task."""
     lines = invoices.dropDuplicates(["invoice_line_id"]).select(
         "invoice_line_id", "quantity", nan_to_null(F.col("unit_price")).alias("price"), total_value_exact("unit_price").alias("amount"),
         supplier_key("supplier_id").alias("supplier"), supplier_key("po_id").alias("po"), supplier_key("invoice_no").alias("number"),
@@ -38,7 +38,8 @@ def match_invoices(invoices: DataFrame, orders: DataFrame) -> DataFrame:
     lines = lines.join(again, "invoice_line_id", "left").withColumn("again", F.coalesce("again", F.lit(False)))
 
     upto = Window.partitionBy("po").orderBy("invoice_line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    billed = lines.filter(F.col("po").isNotNull()).withColumn(
+    known = orders.select(supplier_key("po_id").alias("po")).distinct()
+    billed = lines.join(known, "po", "left_semi").withColumn(
         "billed", F.sum(F.when(~F.col("again"), F.col("quantity"))).over(upto)
     )
     ordered = current_orders(orders).select(

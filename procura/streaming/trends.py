@@ -1,7 +1,7 @@
 """Monthly trends by order month and category, closed by a watermark.
 
-The watermark is the latest order month seen minus ``allowed_lateness``.  A
-month is published once, when the watermark passes its first day, with the measures of
+The watermark is the latest order month seen minus ``allowed_lateness``.  Order
+dates after the row was loaded are mistakes and don't move it.  A month is published once, when the watermark passes its first day, with the measures of
 the batch monthly trends over the orders known by then: each order counts
 once, in its latest version.  Rows that land after their month closed
 do not change it.
@@ -43,7 +43,8 @@ def stream_monthly_trends(
     def close(batch: DataFrame, batch_id: int) -> None:
         n = int(batch_id)
         new = store_new_rows(batch, n, f"{table_dir}/rows")
-        latest = new.agg(F.trunc(F.max("po_date"), "month").alias("latest_month"))
+        mistaken = F.coalesce(F.col("po_date") > F.to_date("loaded_at"), F.lit(False))
+        latest = new.where(~mistaken).agg(F.trunc(F.max("po_date"), "month").alias("latest_month"))
         latest.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/seen/batch={n}")
         closed_before, closed_now = watermark(n), watermark(n + 1)
         if closed_now is None or closed_now == closed_before:

@@ -44,6 +44,16 @@ def test_a_corrected_order_counts_once_in_its_closed_month(spark):
     assert_same_rows(got, want)
 
 
+def test_an_order_date_in_the_future_closes_no_month(spark):
+    run = new_run_dir(spark, "trends")
+    mistyped = list(_order(2, 1, 3))
+    mistyped[4] = dt.date(2042, 1, 1)
+    for rows in ([_order(1, 1, 2), tuple(mistyped)], [_order(3, 1, 9)], [_order(4, 5, 2)]):
+        spark.createDataFrame(rows, PURCHASE_ORDERS).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        trends.stream_monthly_trends(spark, f"{run}/landing", f"{run}/table", f"{run}/checkpoint")
+    assert [(r["po_month"], r["order_count"]) for r in trends.read_closed_months(spark, f"{run}/table").collect()] == [("2024-01", 2)]
+
+
 def test_each_batch_corrects_the_scorecard(spark):
     run = new_run_dir(spark, "scorecard")
     master = spark.createDataFrame(
