@@ -83,7 +83,7 @@ def _merged(gram: list[np.ndarray], sums: list[np.ndarray]):
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
     at = order[first]
-    return keys[first], [w[at] for w in gram], [np.add.reduceat(v[order], first) if len(first) else v[:0] for v in sums]
+    return keys[first], [w[at] for w in gram], [np.add.reduceat(v[order], first, dtype=np.int64) if len(first) else v[:0] for v in sums]
 
 
 def _least(values: np.ndarray) -> np.ndarray:
@@ -104,7 +104,7 @@ def _restored(column: tuple[str, bytes], size: int) -> np.ndarray:
 
     kind = np.dtype(column[0])
     data = pa.decompress(column[1], size * kind.itemsize, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(-1, size).T).view(kind).ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(-1, size).T).view(kind).ravel()
 
 
 def _packed(keys: np.ndarray, gram: list[np.ndarray], sums: list[np.ndarray], shards: int, common: np.ndarray):
@@ -146,7 +146,7 @@ def _unpacked(pack: tuple, common: np.ndarray) -> tuple[list[np.ndarray], list[n
     """The grams and sums of a pack."""
     size, rare, columns, sums = pack
     words, columns = np.concatenate([common, rare]), [_restored(c, size) for c in columns]
-    columns[0] = np.cumsum(columns[0])
+    columns[0] = np.cumsum(columns[0], dtype=np.int64)
     return [words[c] for c in columns], [_restored(v, size) for v in sums]
 
 
@@ -257,7 +257,7 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
 
     def count(batches: Iterator) -> Iterator:
         grams = (_tokens(data, bounds, order)[0] for _, data, bounds in pieces(batches))
-        return _summed(((g, [np.ones(len(g[0]), np.int64)]) for g in grams), shards, common)
+        return _summed(((g, [np.ones(len(g[0]), np.uint8)]) for g in grams), shards, common)
 
     def shorten(length: int):
         """Writes the arrays of grams of ``length`` words and sends on what they say of those one word shorter, with the
@@ -283,10 +283,10 @@ def fit(docs: DataFrame, folder: str, order: int = 3) -> dict:
                     numbers[length - 1] += [*((n == k).sum() for k in (1, 2, 3, 4)), (n > 0).sum(), total.sum()]
                     if length > 1:
                         there = n > 0  # others only come before a word
-                        gram, total, n = [w[there] for w in gram], total[there], n[there]
-                        one, none = np.ones(len(n), np.int64), np.zeros(len(n), np.int64)
+                        gram, total, n = [w[there] for w in gram], _least(total[there]), _least(n[there])
+                        one, none = np.ones(len(n), np.uint8), np.zeros(len(n), np.uint8)
                         yield gram[1:], [total, one, none, none, none, none]
-                        yield gram[:-1], [none, none, n, one, (n == 1).astype(np.int64), (n == 2).astype(np.int64)]
+                        yield gram[:-1], [none, none, n, one, (n == 1).astype(np.uint8), (n == 2).astype(np.uint8)]
 
             yield from _summed(shorter(), shards, common)
             yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([pickle.dumps(numbers, 5)], pa.binary())], names=["shard", "pack"])
