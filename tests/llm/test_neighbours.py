@@ -37,3 +37,17 @@ def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 0), (3, [1.0, 1.0], 0), (4, [0.0, 2.0], 0)], SCHEMA)
     assert [(r["rank"], r["vec_id"]) for r in neighbours.nearest(table.where("vec_id = 0"), table).orderBy("rank").collect()] == [(1, 3), (2, 4)]
     assert neighbours.nearest(table.limit(0), table).count() == 0
+
+
+def test_larger_tables_are_searched_in_smaller_part():
+    random, visited = np.random.default_rng(5), []
+    for size in (1_000, 8_000, 32_000):
+        vectors = random.normal(size=(size, 64))
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        seen = neighbours.candidates(vectors[:100], vectors, int(size * neighbours.share_to_visit(size)))
+        scores = vectors[:100] @ vectors.T
+        scores[np.arange(100), np.arange(100)] = -2
+        best = np.argpartition(-scores, 5)[:, :5]
+        assert np.take_along_axis(seen, best, axis=1).mean() >= 0.9
+        visited.append(seen.mean())
+    assert visited[0] > 1.3 * visited[1] > 1.3 * 1.2 * visited[2]
