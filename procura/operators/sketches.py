@@ -9,7 +9,7 @@ already a bounded state, and exact counts meet any error budget.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.functions import sql_text as S
@@ -22,6 +22,8 @@ from procura.operators.current import current_orders
 # Relative standard deviation of the distinct-count sketch: 1% keeps the
 # estimate well inside a 5% error budget.
 DISTINCT_RSD = 0.01
+# Mergeable sketches of 2^14 bytes have a standard error of 0.8%.
+SKETCH_LOG2_SIZE = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -33,6 +35,22 @@ def approx_distinct_suppliers_per_month(orders: DataFrame, rsd: float = DISTINCT
     return cur.groupBy("po_month").agg(F.approx_count_distinct("k", rsd).alias("est_suppliers"))
 
 
+def monthly_supplier_sketches(orders: DataFrame, log2_size: int = SKETCH_LOG2_SIZE) -> DataFrame:
+    """One row per order month: a mergeable sketch of the supplier keys with current orders, at most 2^log2_size bytes."""
+    cur = current_orders(orders).select(month_label("po_date").alias("po_month"), supplier_key("supplier_id").alias("k"))
+    return cur.where("po_month is not null and k is not null").groupBy("po_month").agg(F.hll_sketch_agg("k", log2_size).alias("suppliers"))
+
+
+def distinct_suppliers_any_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct suppliers from ``first_month`` to ``last_month``, for every such pair of months.
+
+    Reads only the monthly sketches, so its work depends on the number of months and not on that of orders."""
+    so_far = F.collect_list("po_month").over(Window.orderBy("po_month"))
+    spans = sketches.withColumn("so_far", so_far).select(F.explode("so_far").alias("first_month"), F.col("po_month").alias("last_month"), "suppliers")
+    merged = F.hll_union_agg("suppliers").over(Window.partitionBy("first_month").orderBy("last_month"))
+    return spans.select("first_month", "last_month", F.hll_sketch_estimate(merged).cast("double").alias("est_suppliers"))
+
+
 def days_late_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per supplier key: count and approximate 50th, 90th and 99th percentiles of days late."""
     cur = current_orders(orders).select(

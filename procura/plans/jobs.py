@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.operators import billing, changes, durations, enrich, history, invoices, joins, logit, profile, quality, restatements, risk, rollups, sampling, signals, sketches
+from procura.operators import billing, changes, durations, enrich, history, invoices, joins, lateness, logit, profile, quality, restatements, risk, rollups, sampling, signals, sketches
 from procura.operators.current import current_orders
 from procura.operators.ordering import materialise
 from procura.plans import incremental, publish
@@ -445,3 +445,15 @@ def delivery_time_survival_job(spark: SparkSession, tables_dir: str) -> DataFram
 def spend_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order month's spend as it was known at every later month end, with the change since the one before."""
     return restatements.spend_restatements(_orders(spark, tables_dir), load(spark, tables_dir, "po_updates"))
+
+
+def lateness_change_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each supplier's order history cut where its lateness moved to another level."""
+    return lateness.lateness_change_points(_orders(spark, tables_dir))
+
+
+def distinct_suppliers_any_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores one sketch of active suppliers per month, then answers every span of months from the stored ones."""
+    stored = f"{new_run_dir(spark, 'suppliers')}/monthly_sketches"
+    sketches.monthly_supplier_sketches(_orders(spark, tables_dir)).write.parquet(stored)
+    return sketches.distinct_suppliers_any_period(spark.read.parquet(stored))

@@ -50,6 +50,20 @@ def test_distinct_estimates_within_five_percent(spark, scale):
         assert abs(got[m] - n) <= 0.05 * n
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_estimates_of_any_span_within_five_percent(spark, scale):
+    folder = tables_dir(scale)
+    got = {(r[0], r[1]): r[2] for r in jobs.distinct_suppliers_any_period_job(spark, folder).collect()}
+    months = {}
+    for month, key in _current(folder).execute(
+        "select distinct strftime(po_date, '%Y-%m'), upper(trim(supplier_id)) from cur where po_date is not null and supplier_id is not null").fetchall():
+        months.setdefault(month, set()).add(key)
+    assert set(got) == {(a, b) for a in months for b in months if a <= b}
+    for (first, last), estimate in got.items():
+        exact = len(set().union(*(keys for month, keys in months.items() if first <= month <= last)))
+        assert abs(estimate - exact) <= 0.05 * exact
+
+
 def _rank_ok(values, q, v):
     values = sorted(values)
     n = len(values)
