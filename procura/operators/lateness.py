@@ -10,6 +10,10 @@ from procura.functions.keys import supplier_key
 from procura.operators.current import current_orders
 
 
+#: Days of all suppliers whose histories are cut together, which bounds the memory this takes.
+DAYS_AT_ONCE = 1 << 15
+
+
 def period_starts(count, total, squares) -> list[int]:
     """Places at which the days of one supplier are cut at the least cost, 0 included.
 
@@ -18,41 +22,77 @@ def period_starts(count, total, squares) -> list[int]:
     equal to 6 places tie: the fewest cuts win, then the earliest."""
     import numpy as np
 
-    n, s, q = (np.concatenate([[0.0], np.cumsum(x, dtype=float)]) for x in (count, total, squares))
-    days = len(count)
-    cut = 3 * max(q[-1] / n[-1] - (s[-1] / n[-1]) ** 2, 0) * np.log(n[-1])
-    cost, cuts, following = np.zeros(days + 1), np.zeros(days + 1, int), np.full(days + 1, days)  # of all that starts at a day
-    for i in range(days - 1, -1, -1):
-        within = q[i + 1 :] - q[i] - (s[i + 1 :] - s[i]) ** 2 / (n[i + 1 :] - n[i])
-        whole = within + cost[i + 1 :]
-        tied = np.flatnonzero(whole <= whole.min() + 5e-7)
-        best = tied[np.argmin(cuts[i + 1 :][tied])]
-        following[i] = i + 1 + best
-        cost[i], cuts[i] = whole[best] + cut, cuts[i + 1 + best] + 1  # as seen by a period that ends before this day
-    starts = [0]
-    while following[starts[-1]] < days:
-        starts.append(int(following[starts[-1]]))
+    return np.flatnonzero(_starts(np.array([len(count)]), *(np.asarray(x) for x in (count, total, squares)))).tolist()
+
+
+def _starts(days, count, total, squares):
+    """Whether a period starts at each day of several suppliers, given one after the other with ``days`` days each."""
+    import numpy as np
+
+    first, starts = np.cumsum(days) - days, np.zeros(len(count), bool)
+    by_length, done = np.argsort(days, kind="stable"), 0
+    while done < len(days):
+        # Histories of similar length share a table, from the longest down.
+        longest = days[by_length[len(days) - done - 1]]
+        own = by_length[max(len(days) - done - max(1, DAYS_AT_ONCE // longest), 0) : len(days) - done]
+        done += len(own)
+        # Each row ends with its supplier's last day; places before the first day are never looked at.
+        at = np.arange(longest) - (longest - days[own])[:, None]
+        there, place = at >= 0, np.maximum(at, 0) + first[own][:, None]
+        starts[place[there]] = _least_cost(there, *(np.where(there, x[place], 0) for x in (count, total, squares)))[there]
     return starts
 
 
-def _periods(days):
+def _least_cost(there, count, total, squares):
+    """Tells for each row of days where periods start at the least cost."""
     import numpy as np
-    import pandas as pd
-
-    days = days.sort_values("po_date")
-    starts = period_starts(days["orders"].to_numpy(), days["late"].to_numpy(), days["squares"].to_numpy())
-    orders, late = (np.add.reduceat(days[c].to_numpy(), starts) for c in ("orders", "late"))
-    dates, ends = days["po_date"].to_numpy(), [*(i - 1 for i in starts[1:]), len(days) - 1]
-    return pd.DataFrame(
-        {"supplier_id": days["supplier_id"].iloc[0], "first_po_date": dates[starts], "last_po_date": dates[ends], "order_count": orders, "avg_days_late": late / orders}
-    )
+
+    n, s, q = (np.pad(np.cumsum(x, axis=1, dtype=float), ((0, 0), (1, 0))) for x in (count, total, squares))
+    rows, days = there.shape
+    cut = 3 * np.maximum(q[:, -1] / n[:, -1] - (s[:, -1] / n[:, -1]) ** 2, 0) * np.log(n[:, -1])
+    every, cost, cuts = np.arange(rows), np.zeros((rows, days + 1)), np.zeros((rows, days + 1), int)  # of all that starts at a day
+    following = np.full((rows, days + 1), days)
+    for i in range(days - 1, -1, -1):
+        size = np.where(there[:, i, None], n[:, i + 1 :] - n[:, i, None], 1)
+        whole = q[:, i + 1 :] - q[:, i, None] - (s[:, i + 1 :] - s[:, i, None]) ** 2 / size + cost[:, i + 1 :]
+        tied = whole <= whole.min(axis=1, keepdims=True) + 5e-7
+        best = i + 1 + np.where(tied, cuts[:, i + 1 :], days + 1).argmin(axis=1)
+        following[:, i] = best
+        cost[:, i], cuts[:, i] = whole[every, best - i - 1] + cut, cuts[every, best] + 1  # as seen by a period that ends before this day
+    starts, at = np.zeros((rows, days + 1), bool), there.argmax(axis=1)
+    while (at < days).any():
+        starts[every, at] = True
+        at = following[every, at]
+    return starts[:, :days]
+
+
+def _periods(batches):
+    import numpy as np
+    import pyarrow as pa
+
+    for batch in batches:
+        history = batch.column("history")
+        days, dates = history.value_lengths().to_numpy(), history.flatten()
+        if not len(days):
+            continue
+        date, *sums = dates.flatten()
+        orders, late, squares = (x.to_numpy() for x in sums)
+        starts = np.flatnonzero(_starts(days.astype(np.int64), orders, late, squares))
+        of = np.repeat(np.arange(len(days)), days)[starts]
+        counted, late = np.add.reduceat(orders, starts), np.add.reduceat(late, starts)
+        ends = np.append(starts[1:], len(orders)) - 1
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("supplier_id").take(pa.array(of)), date.take(pa.array(starts)), date.take(pa.array(ends)), pa.array(counted), pa.array(late / counted)],
+            names=["supplier_id", "first_po_date", "last_po_date", "order_count", "avg_days_late"],
+        )
 
 
 def lateness_change_points(orders: DataFrame) -> DataFrame:
     """Each supplier's order history cut into periods of steady lateness, with the mean days late of each.
 
     Delivered orders with all three dates count, unless they arrived before they were placed.  They are summed per
-    supplier and order date first, so that a supplier's history holds one row per day however many orders it has."""
+    supplier and order date first, so that a supplier's history holds one entry per day however many orders it has.  Many
+    suppliers' histories are cut at once."""
     late = days_between("actual_delivery_date", "promised_delivery_date").cast("long")
     delivered = current_orders(orders).where("actual_delivery_date >= po_date").select(supplier_key("supplier_id").alias("supplier_id"), "po_date", late.alias("days"))
     days = (
@@ -60,6 +100,5 @@ def lateness_change_points(orders: DataFrame) -> DataFrame:
         .groupBy("supplier_id", "po_date")
         .agg(F.count("*").alias("orders"), F.sum("days").alias("late"), F.sum(F.col("days") * F.col("days")).alias("squares"))
     )
-    return days.groupBy("supplier_id").applyInPandas(
-        _periods, "supplier_id string, first_po_date date, last_po_date date, order_count long, avg_days_late double"
-    )
+    histories = days.groupBy("supplier_id").agg(F.sort_array(F.collect_list(F.struct("po_date", "orders", "late", "squares"))).alias("history"))
+    return histories.mapInArrow(_periods, "supplier_id string, first_po_date date, last_po_date date, order_count long, avg_days_late double")

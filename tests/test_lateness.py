@@ -6,7 +6,9 @@ import math
 import random
 from itertools import combinations
 
-from procura.operators.lateness import lateness_change_points, period_starts
+import numpy as np
+
+from procura.operators.lateness import _starts, lateness_change_points, period_starts
 from procura.plans import jobs
 from tests.conftest import duckdb_rows, tables_dir
 
@@ -45,6 +47,19 @@ def test_periods_cost_least():
     assert cut > 10
 
 
+def test_many_histories_are_cut_together_as_each_alone(monkeypatch):
+    monkeypatch.setattr("procura.operators.lateness.DAYS_AT_ONCE", 200)
+    rng = np.random.default_rng(7)
+    days = rng.integers(1, 60, 90)
+    orders = rng.integers(1, 4, days.sum())
+    late = orders * np.where(np.arange(len(orders)) // 25 % 2, 9, 1)
+    squares = late * late // orders + rng.integers(0, 3, len(orders))
+    ends, starts = np.cumsum(days).tolist(), _starts(days, orders, late, squares)
+    for a, b in zip([0, *ends], ends):
+        assert np.flatnonzero(starts[a:b]).tolist() == period_starts(orders[a:b], late[a:b], squares[a:b])
+    assert starts.sum() > len(days)
+
+
 def test_periods_of_the_order_table(spark):
     for scale in ("sf0.01", "odd"):
         history, found = {}, {}
