@@ -85,17 +85,21 @@ def late_risk(orders: DataFrame, master: DataFrame, seasons: DataFrame) -> DataF
     rounded once, as fractions of whole numbers, so that exact ties go to the even side.  All are null
     without a supplier, an order month or a positive multiplier."""
     scored = with_supplier_and_season(current_orders(orders), master, seasons)
-    r, m = (F.round(nan_to_null(F.col(c)) * 10**RATE_PLACES).cast("bigint") for c in ("_r", "_m"))
-    known = F.col("_known") & F.col("po_date").isNotNull() & r.isNotNull()
-    gap = m - F.least(m, r)
-    late_tenths = m * 10 - F.least(m, r) * int(10 * (1 - float(NOT_DELAYED_LATE_SHARE)))
-    day_tenths = (_mean_delay_days() * 10).cast("bigint")
+    # Each step has columns of its own: a fraction names its numbers many times, and would work them out as often.
+    scored = scored.withColumns({c: F.round(nan_to_null(F.col(c)) * 10**RATE_PLACES).cast("bigint") for c in ("_r", "_m")})
+    m, least = F.col("_m"), F.least("_m", "_r")
+    known = F.col("_known") & F.col("po_date").isNotNull() & F.col("_r").isNotNull()
+    scored = scored.select(
+        "po_id", "loaded_at", F.when(known, m).alias("_m"), F.when(known, m * 10).alias("_tenths"), (m - least).alias("_gap"),
+        (m * 10 - least * int(10 * (1 - float(NOT_DELAYED_LATE_SHARE)))).alias("_late_tenths"),
+        ((m - least) * (_mean_delay_days() * 10).cast("bigint")).alias("_day_tenths"),
+    )
     return scored.select(
         "po_id",
         "loaded_at",
-        F.when(known, fraction_half_even(gap, m, 4)).alias("p_delay"),
-        F.when(known, fraction_half_even(late_tenths, m * 10, 4)).alias("p_late"),
-        F.when(known, fraction_half_even(gap * day_tenths, m * 10, 4)).alias("expected_days_late"),
+        fraction_half_even(F.col("_gap"), F.col("_m"), 4).alias("p_delay"),
+        fraction_half_even(F.col("_late_tenths"), F.col("_tenths"), 4).alias("p_late"),
+        fraction_half_even(F.col("_day_tenths"), F.col("_tenths"), 4).alias("expected_days_late"),
     )
 
 

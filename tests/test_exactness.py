@@ -37,7 +37,10 @@ def test_an_exact_tie_of_late_risk_goes_to_the_even_side(spark):
         "supplier_id string, base_on_time_rate double, base_defect_rate double, is_underperformer boolean, country_of_origin string",
     )
     seasons = spark.createDataFrame([(5, 1.2)], "month int, delay_multiplier double")
-    assert risk.late_risk(orders, master, seasons).first()["p_late"] == 0.56
+    scored = risk.late_risk(orders, master, seasons)
+    assert scored.first()["p_late"] == 0.56
+    # The supplier's rate and the month's multiplier are each rounded once per order.
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("round(") <= 2
 
 
 def test_a_boundary_just_below_a_bucket_edge_stays_in_its_bucket(spark):
