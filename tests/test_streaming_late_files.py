@@ -10,6 +10,7 @@ from procura.plans import incremental
 from procura.session import new_run_dir
 from procura.sources.schemas import PO_UPDATES, PURCHASE_ORDERS, SUPPLIER_KPIS
 from procura.streaming import ingest, quality_monitor, trends, upserts
+from procura.streaming.common import read_loaded_orders
 from tests.conftest import assert_same_rows
 
 
@@ -44,6 +45,21 @@ def test_a_corrected_order_counts_once_in_its_closed_month(spark):
     assert_same_rows(got, want)
 
 
+def test_closing_a_month_skips_rows_that_landed_before_it(spark):
+    run = new_run_dir(spark, "trends")
+    moved = list(_order(2, 3, 9))
+    moved[10] = dt.datetime(2024, 4, 2)  # a later version of an order of February, now of March
+    files = [[_order(1, 1, 2)], [_order(2, 2, 2), _order(3, 2, 3)], [_order(4, 3, 5)], [tuple(moved)], [_order(5, 6, 2)]]
+    for rows in files:
+        spark.createDataFrame(rows, PURCHASE_ORDERS).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        trends.stream_monthly_trends(spark, f"{run}/landing", f"{run}/table", f"{run}/checkpoint", allowed_lateness=31)
+    got = {r["po_month"]: r["order_count"] for r in trends.read_closed_months(spark, f"{run}/table").collect()}
+    assert got == {"2024-01": 1, "2024-02": 1, "2024-03": 2}
+    recent = read_loaded_orders(spark, f"{run}/table/rows", dt.datetime(2024, 3, 1))
+    assert {r["po_id"] for r in recent.collect()} == {"PO-00002", "PO-00004", "PO-00005"}
+    assert "GreaterThanOrEqual(loaded_on,2024-03-01)" in recent._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_order_date_in_the_future_closes_no_month(spark):
     run = new_run_dir(spark, "trends")
     mistyped = list(_order(2, 1, 3))
