@@ -81,13 +81,13 @@ def smallest_documents(values: np.ndarray, text: np.ndarray, documents: np.ndarr
     return out
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, frequent: int = 200) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, frequent: int = 100_000) -> DataFrame:
     """doc_id, n_words, n_removed and kept (the words left, joined by spaces) of each row.
 
     A word goes if it lies in ``window`` consecutive words that also start in a document with a smaller doc_id.  Words are
     separated by ASCII white space and compared unchanged.  Null and empty texts have no words.  Rows without doc_id
-    come last; rows with equal ids do not take words from each other.  Passages that
-    over ``frequent`` blocks of documents have are dealt out window by window."""
+    come last; rows with equal ids do not take words from each other.  Passages found
+    amid over ``frequent`` different surroundings are dealt out window by window."""
 
     def report(rows, data, bounds, units, gone):
         text = data.tobytes()
@@ -99,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, frequent: int =
         removed = np.bincount(units.text, gone, rows.num_rows).astype(np.int64)
         return pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(edges)), pa.array(removed), pa.array(kept, pa.binary())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    found = mark_repeats(docs, Rule(words, window, max(1, window // 3), max(1, window // 3), smallest_documents, frequent), report, "doc_id long, n_words long, n_removed long, kept binary")
+    found = mark_repeats(docs, Rule(words, window, max(1, window // 3), smallest_documents, frequent), report, "doc_id long, n_words long, n_removed long, kept binary")
     return found.withColumn("kept", F.col("kept").cast("string"))
 
 
