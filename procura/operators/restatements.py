@@ -28,23 +28,23 @@ def spend_restatements(
     enters there and leaves again at the next such month end; running totals over the few pairs of months
     give the figures in between.  So the work grows with what has landed, not with the number of month ends."""
     ends = (last.year - first.year) * 12 + last.month - first.month
-    rows = orders.distinct().withColumn("known", _month_end("loaded_at", first)).filter(F.col("known") <= ends)
-    rows = rows.select("po_id", "po_date", "unit_cost", "quantity", "loaded_at", "known")
+    in_time = lambda df, moment: df.withColumn("at", _month_end(moment, first)).filter(F.col("at") <= ends)
     latest = lambda value: F.max(F.when(F.col(value).isNotNull(), F.struct("updated_at", "update_id", F.col(value).alias("value")))).alias(value)
-    changes = updates.withColumn("known", _month_end("received_at", first)).filter(F.col("known") <= ends).groupBy("po_id", "known").agg(
+    changes = in_time(updates, "received_at").groupBy("po_id", "at").agg(
         latest("unit_cost"), latest("quantity"), F.max(F.when(F.col("update_type") == "cancel", F.col("updated_at"))).alias("cancelled")
     )
-    moments = rows.select("po_id", F.col("known").alias("at")).union(changes.select("po_id", "known")).distinct()
-    moments = moments.withColumn("until", F.lead("at").over(Window.partitionBy("po_id").orderBy("at")))  # a row per month end at most
-
-    landed = rows.groupBy("po_id", "known").agg(F.max("loaded_at").alias("loaded_at"))
-    current = moments.join(landed, "po_id").filter("known <= at").groupBy("po_id", "at", "until").agg(F.max("loaded_at").alias("loaded_at"))
-    changed = moments.join(changes, "po_id").filter("known <= at").groupBy("po_id", "at").agg(
-        F.max("unit_cost").alias("new_cost"), F.max("quantity").alias("new_quantity"), F.max("cancelled").alias("cancelled")
-    )
+    landed = in_time(orders, "loaded_at").groupBy("po_id", "at").agg(F.max("loaded_at").alias("loaded_at"))
+    # Two rows per order and month end at most.  Of two with one month end both know the same, and the latter goes on.
+    known = Window.partitionBy("po_id").orderBy("at")
+    so_far = lambda value, name: F.max(value).over(known.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias(name)
+    current = landed.unionByName(changes, allowMissingColumns=True).select(
+        "po_id", "at", F.lead("at").over(known).alias("until"), so_far("loaded_at", "loaded_at"),
+        so_far("unit_cost", "new_cost"), so_far("quantity", "new_quantity"), so_far("cancelled", "cancelled"),
+    ).filter("loaded_at is not null and (until is null or until > at)")
+    rows = orders.distinct().select("po_id", "po_date", "unit_cost", "quantity", "loaded_at")
     newer = lambda change, old: F.when(F.col(f"{change}.updated_at") > F.col("loaded_at"), F.col(f"{change}.value")).otherwise(F.col(old)).alias(old)
     states = (
-        current.join(rows.drop("known"), ["po_id", "loaded_at"]).join(changed, ["po_id", "at"], "left")
+        current.repartition("po_id", "loaded_at").join(rows, ["po_id", "loaded_at"])
         .filter(F.col("po_date").isNotNull() & ~F.coalesce(F.col("cancelled") > F.col("loaded_at"), F.lit(False)))
         .select("at", "until", month_label("po_date").alias("po_month"), newer("new_cost", "unit_cost"), newer("new_quantity", "quantity"))
         .groupBy("po_month", "at", "until").agg(F.count("*").alias("orders"), F.coalesce(F.sum(total_value_exact()), F.lit(0)).alias("spend"))
