@@ -21,13 +21,8 @@ SLICE_ROWS = 16
 
 
 def _spans(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Adds ``start`` and ``end``: where each row's value lies when a supplier's values are laid end to end in ``order``."""
-    summed = with_global_order(rows, [F.col("supplier"), *order], running_sums={"end": F.col("value")})
-    summed = summed.withColumn("start", F.col("end") - F.col("value"))
-    first = summed.groupBy("supplier").agg(F.min("start").alias("base")).withColumnRenamed("supplier", "own")
-    joined = summed.join(first, F.col("supplier").eqNullSafe(F.col("own")))
-    spans = joined.select(*rows.columns, (F.col("start") - F.col("base")).alias("start"), (F.col("end") - F.col("base")).alias("end"))
-    return materialise(spans)
+    """Adds ``start`` and ``end``: where each row's value lies when all values are laid end to end by supplier and ``order``."""
+    return materialise(with_global_order(rows, [F.col("supplier"), *order], running_sums={"end": F.col("value")}).withColumn("start", F.col("end") - F.col("value")))
 
 
 def payment_allocation(orders: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -46,36 +41,38 @@ def payment_allocation(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     debts = _spans(debts, [F.col("actual_delivery_date"), F.col("po_id"), F.col("value")])
     payments = _spans(payments, [F.col("paid_on").asc_nulls_last(), F.col("invoice_line_id")])
 
-    sides = debts.select("supplier", F.col("end").alias("debt"), F.lit(None).cast("decimal(38,2)").alias("paid")).unionAll(
-        payments.select("supplier", F.lit(None), F.col("end"))
+    none = F.lit(None).cast("decimal(38,2)")
+    sides = debts.select("supplier", F.col("start").alias("debt_from"), F.col("end").alias("debt_to"), none.alias("paid_from"), none.alias("paid_to")).unionAll(
+        payments.select("supplier", none, none, "start", "end")
     )
+    total = lambda side: F.coalesce(F.max(f"{side}_to") - F.min(f"{side}_from"), F.lit(0)).alias(side)
     totals = sides.groupBy("supplier").agg(
-        F.coalesce(F.max("debt"), F.lit(0)).alias("debt"), F.coalesce(F.max("paid"), F.lit(0)).alias("paid"),
-        (F.greatest(F.max("debt"), F.max("paid")).cast("double") / F.ceil(F.count("*") / SLICE_ROWS)).alias("width"),
+        total("debt"), total("paid"), F.min("debt_from").alias("debt_from"), F.min("paid_from").alias("paid_from"), F.ceil(F.count("*") / SLICE_ROWS).alias("slices")
     ).withColumnRenamed("supplier", "own")
-
-    def placed(rows: DataFrame, other: str) -> DataFrame:
-        """Rows with the part of their span beyond the ``other`` side's total as ``left``, and the slices they reach into."""
-        settled = F.when(F.col("supplier").isNull(), F.lit(0)).otherwise(F.col(other))
-        joined = rows.join(totals, F.col("supplier").eqNullSafe(F.col("own")))
-        return joined.withColumns({"left": F.col("end") - F.greatest("start", settled), "met": F.col("start") < settled})
-
+    width = F.greatest("debt", "paid").cast("double") / F.col("slices")
     slice_of = lambda money: F.floor(money.cast("double") / F.col("width"))
-    owed, given = placed(debts, "paid"), placed(payments, "debt")
-    sliced = lambda rows, names: rows.filter("met").select(
-        "supplier", *names, "start", "end", "width", F.explode(F.sequence(slice_of(F.col("start")), slice_of(F.col("end")))).alias("slice")
-    )
-    a, b = sliced(owed, ["po_id"]).alias("a"), sliced(given, ["invoice_line_id"]).alias("b")
+
+    def sliced(rows: DataFrame, name: str, side: str, other: str, apart: int) -> DataFrame:
+        """Rows by the slices of their supplier's money that they reach into, up to the ``other`` side's total.  What lies
+        beyond comes as ``left``, in a slice of its own below zero, where nothing of the other side is."""
+        joined = rows.join(totals, F.col("supplier").eqNullSafe(F.col("own"))).select(
+            "supplier", name, *[(F.col(c) - F.col(f"{side}_from")).alias(c) for c in ("start", "end")], width.alias("width"),
+            F.when(F.col("supplier").isNull(), F.lit(0)).otherwise(F.col(other)).alias("settled"),
+        )
+        left = F.col("end") - F.greatest("start", "settled")
+        met = F.when(F.col("start") < F.col("settled"), F.sequence(slice_of(F.col("start")), slice_of(F.col("end"))))
+        beyond = F.when(left > 0, F.array(-2 * slice_of(F.col("start")) - apart))
+        slices = F.explode(F.concat(*[F.coalesce(x, F.array().cast("array<bigint>")) for x in (met, beyond)]))
+        return joined.select("supplier", name, "start", "end", "width", left.alias("left"), slices.alias("slice"))
+
+    a, b = sliced(debts, "po_id", "debt", "paid", 1).alias("a"), sliced(payments, "invoice_line_id", "paid", "debt", 2).alias("b")
     start, end = F.greatest("a.start", "b.start"), F.least("a.end", "b.end")
     # Two spans may share several slices; the one where their overlap starts counts.
     once = F.floor(start.cast("double") / F.col("a.width")) == F.col("a.slice")
     on = (F.col("a.supplier") == F.col("b.supplier")) & (F.col("a.slice") == F.col("b.slice")) & (start < end) & once
-    settled = a.join(b, on).select("a.supplier", "invoice_line_id", "po_id", (end - start).alias("amount"))
-    unpaid = owed.filter("left > 0").select("supplier", F.lit(None).cast("bigint"), "po_id", "left")
-    unused = given.filter("left > 0").select("supplier", "invoice_line_id", F.lit(None).cast("string"), "left")
-    every = settled.unionAll(unpaid).unionAll(unused)
-    amount = F.sum("amount").cast("double").alias("amount")
-    return every.groupBy(F.col("supplier").alias("supplier_id"), "invoice_line_id", "po_id").agg(amount)
+    part = F.when(F.col("a.slice") == F.col("b.slice"), end - start).when(F.col("a.slice") < 0, F.col("a.left")).when(F.col("b.slice") < 0, F.col("b.left"))
+    every = a.join(b, on, "full").select(F.coalesce("a.supplier", "b.supplier").alias("supplier_id"), "invoice_line_id", "po_id", part.alias("amount"))
+    return every.filter("amount is not null").groupBy("supplier_id", "invoice_line_id", "po_id").agg(F.sum("amount").cast("double").alias("amount"))
 
 
 def invoice_price_as_of(invoices: DataFrame, orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from procura.operators.billing import payment_allocation
 from procura.operators.restatements import spend_restatements
-from procura.sources.schemas import PO_UPDATES, PURCHASE_ORDERS
+from procura.sources.schemas import INVOICES, PO_UPDATES, PURCHASE_ORDERS
 
 DAY = dt.date(2023, 3, 1)
 
@@ -24,3 +25,9 @@ def test_restated_spend_joins_the_order_rows_once(spark):
     assert _joins(found) == 1
     spend = {r["known_at"].month: (r["order_count"], r["total_spend"]) for r in found.collect() if r["known_at"].year == 2023}
     assert spend == {4: (1, 10.0), **{m: (2, 20.0) for m in range(5, 13)}}
+
+
+def test_each_side_of_a_payment_allocation_is_joined_with_the_totals_once(spark):
+    found = payment_allocation(_orders(spark), spark.createDataFrame([], INVOICES))
+    assert _joins(found) == 3
+    assert sorted(map(tuple, found.collect())) == [("SUP-001", None, "PO-1", 10.0), ("SUP-001", None, "PO-2", 10.0)]
