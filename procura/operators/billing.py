@@ -20,9 +20,10 @@ from procura.operators.ordering import materialise, with_global_order
 SLICE_ROWS = 16
 
 
-def _spans(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Adds ``start`` and ``end``: where each row's value lies when all values are laid end to end by supplier and ``order``."""
-    return materialise(with_global_order(rows, [F.col("supplier"), *order], running_sums={"end": F.col("value")}).withColumn("start", F.col("end") - F.col("value")))
+def _spans(rows: DataFrame, name: str, order: list[Column]) -> DataFrame:
+    """supplier, the id ``name``, ``start`` and ``end``: where each row's value lies when all values are laid end to end by supplier and ``order``."""
+    summed = with_global_order(rows, [F.col("supplier"), *order], running_sums={"end": F.col("value")})
+    return materialise(summed.select("supplier", name, (F.col("end") - F.col("value")).alias("start"), "end"))
 
 
 def payment_allocation(orders: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def payment_allocation(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     payments = invoices.dropDuplicates(["invoice_line_id"]).select(
         supplier_key("supplier_id").alias("supplier"), "invoice_line_id", "paid_on", to_decimal(F.col("paid_amount"), 2).cast("decimal(28,2)").alias("value")
     ).filter("value > 0")
-    debts = _spans(debts, [F.col("actual_delivery_date"), F.col("po_id"), F.col("value")])
-    payments = _spans(payments, [F.col("paid_on").asc_nulls_last(), F.col("invoice_line_id")])
+    debts = _spans(debts, "po_id", [F.col("actual_delivery_date"), F.col("po_id"), F.col("value")])
+    payments = _spans(payments, "invoice_line_id", [F.col("paid_on").asc_nulls_last(), F.col("invoice_line_id")])
 
     none = F.lit(None).cast("decimal(38,2)")
     sides = debts.select("supplier", F.col("start").alias("debt_from"), F.col("end").alias("debt_to"), none.alias("paid_from"), none.alias("paid_to")).unionAll(
@@ -54,23 +55,25 @@ def payment_allocation(orders: DataFrame, invoices: DataFrame) -> DataFrame:
 
     def sliced(rows: DataFrame, name: str, side: str, other: str, apart: int) -> DataFrame:
         """Rows by the slices of their supplier's money that they reach into, up to the ``other`` side's total.  What lies
-        beyond comes as ``left``, in a slice of its own below zero, where nothing of the other side is."""
+        beyond comes as a span of its own, in a slice below zero, where nothing of the other side is."""
         joined = rows.join(totals, F.col("supplier").eqNullSafe(F.col("own"))).select(
             "supplier", name, *[(F.col(c) - F.col(f"{side}_from")).alias(c) for c in ("start", "end")], width.alias("width"),
             F.when(F.col("supplier").isNull(), F.lit(0)).otherwise(F.col(other)).alias("settled"),
         )
-        left = F.col("end") - F.greatest("start", "settled")
+        rest = F.greatest("start", "settled")
         met = F.when(F.col("start") < F.col("settled"), F.sequence(slice_of(F.col("start")), slice_of(F.col("end"))))
-        beyond = F.when(left > 0, F.array(-2 * slice_of(F.col("start")) - apart))
+        beyond = F.when(F.col("end") > rest, F.array(-2 * slice_of(F.col("start")) - apart))
         slices = F.explode(F.concat(*[F.coalesce(x, F.array().cast("array<bigint>")) for x in (met, beyond)]))
-        return joined.select("supplier", name, "start", "end", "width", left.alias("left"), slices.alias("slice"))
+        placed = joined.select("supplier", name, "start", "end", "width", rest.alias("rest"), slices.alias("slice"))
+        return placed.select("supplier", name, F.when(F.col("slice") < 0, F.col("rest")).otherwise(F.col("start")).alias("start"), "end", "width", "slice")
 
     a, b = sliced(debts, "po_id", "debt", "paid", 1).alias("a"), sliced(payments, "invoice_line_id", "paid", "debt", 2).alias("b")
     start, end = F.greatest("a.start", "b.start"), F.least("a.end", "b.end")
     # Two spans may share several slices; the one where their overlap starts counts.
     once = F.floor(start.cast("double") / F.col("a.width")) == F.col("a.slice")
     on = (F.col("a.supplier") == F.col("b.supplier")) & (F.col("a.slice") == F.col("b.slice")) & (start < end) & once
-    part = F.when(F.col("a.slice") == F.col("b.slice"), end - start).when(F.col("a.slice") < 0, F.col("a.left")).when(F.col("b.slice") < 0, F.col("b.left"))
+    # Of a pair this is the overlap; alone, only a span below zero counts, and whole.
+    part = F.when((F.col("a.slice") == F.col("b.slice")) | (F.coalesce("a.slice", "b.slice") < 0), end - start)
     every = a.join(b, on, "full").select(F.coalesce("a.supplier", "b.supplier").alias("supplier_id"), "invoice_line_id", "po_id", part.alias("amount"))
     return every.filter("amount is not null").groupBy("supplier_id", "invoice_line_id", "po_id").agg(F.sum("amount").cast("double").alias("amount"))
 
