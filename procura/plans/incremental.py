@@ -24,7 +24,7 @@ files with the same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.operators.rollups import KPI_PARTS, attach_master, kpi_inputs, kpi_part_aggs, scorecard_measures
@@ -37,24 +37,30 @@ VERSION_INPUTS = ["supplier_key", "on_time_flag", "days_late", "defect_dec", "to
 def order_versions(batch: DataFrame) -> DataFrame:
     """The distinct order versions of a batch, with what the scorecard needs of them.
 
-    Two 64-bit hashes of all columns, with different layouts, tell versions with equal load times apart."""
+    Two 64-bit hashes of all columns, with different layouts, tell versions with equal load times apart.  Copies go before
+    anything is computed of them: order columns compare faster than exact decimals."""
     values = [F.col(c) for c in sorted(batch.columns)]
     digest = F.struct(F.xxhash64(*[F.coalesce(v.cast("string"), F.lit("\0")) for v in values]).alias("a"),
                       F.xxhash64(F.to_json(F.struct(*values))).alias("b"))
-    return kpi_inputs(batch.withColumn("digest", digest)).select("po_id", "loaded_at", "digest", *VERSION_INPUTS).dropDuplicates(
-        ["po_id", "loaded_at", "digest"]
-    )
+    return kpi_inputs(batch.distinct().withColumn("digest", digest)).select("po_id", "loaded_at", "digest", *VERSION_INPUTS)
 
 
 def _delta(touched: DataFrame) -> DataFrame:
-    """KPI parts that the touched orders add to each supplier, from all their versions (``is_new``: of this batch)."""
-    latest = touched.groupBy("po_id").agg(
-        F.max("loaded_at").alias("latest"), F.max(F.when(~F.col("is_new"), F.col("loaded_at"))).alias("latest_before")
-    )
+    """KPI parts that the touched orders add to each supplier, from all their versions (``is_new``: of this batch).
+
+    The versions of an order meet once and are sorted once, for all that is asked of them."""
+    order = Window.partitionBy("po_id")
+    same = Window.partitionBy("po_id", "loaded_at", "digest").orderBy("is_new")
+    # A version sent again counts as known.
+    versions = touched.filter(F.col("po_id").isNotNull()).repartition("po_id").withColumn("copy", F.row_number().over(same))
+    latest = versions.filter(F.col("copy") == 1).withColumns({
+        "latest": F.max("loaded_at").over(order),
+        "latest_before": F.max(F.when(~F.col("is_new"), F.col("loaded_at"))).over(order),
+    })
     counted = F.col("loaded_at") == F.col("latest")
     counted_before = ~F.col("is_new") & (F.col("loaded_at") == F.col("latest_before"))
     sign = counted.cast("int") - F.coalesce(counted_before, F.lit(False)).cast("int")
-    changed = touched.join(latest, "po_id").withColumn("sign", sign).filter((F.col("sign") != 0) & F.col("supplier_key").isNotNull())
+    changed = latest.withColumn("sign", sign).filter((F.col("sign") != 0) & F.col("supplier_key").isNotNull())
     parts = changed.groupBy("supplier_key", "sign").agg(*kpi_part_aggs())
     return _sum_parts(parts.select("supplier_key", *[(F.coalesce(F.col(p), F.lit(0)) * F.col("sign")).alias(p) for p in KPI_PARTS]))
 
@@ -77,12 +83,7 @@ def refresh(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, ma
     if previous:
         landed = spark.read.parquet(*[f"{store}/versions/batch={v}" for v in previous])
         known = landed.join(new.select("po_id").distinct(), "po_id", "left_semi").withColumn("is_new", F.lit(False))
-        # A version sent again counts as known.  Written once, because the delta reads it twice.
-        merged = known.unionByName(touched).groupBy("po_id", "loaded_at", "digest").agg(
-            F.min("is_new").alias("is_new"), *[F.first(c).alias(c) for c in VERSION_INPUTS]
-        )
-        merged.write.mode("overwrite").parquet(f"{store}/touched/v={batch_id}")
-        touched = spark.read.parquet(f"{store}/touched/v={batch_id}")
+        touched = known.unionByName(touched)
     # One row per touched supplier; written once because both the parts and the scorecard below read it.
     delta = _delta(touched)
     delta.write.mode("overwrite").parquet(f"{store}/delta/v={batch_id}")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from procura.operators.changes import published, upsert_order_updates
 from procura.operators.rollups import monthly_trends, supplier_kpis
 from procura.plans import incremental
@@ -91,6 +93,16 @@ def test_each_batch_corrects_the_scorecard(spark):
         assert_same_rows(got, want)
 
 
+def test_a_batch_brings_the_versions_of_an_order_together_once(spark):
+    versions = lambda *rows: incremental.order_versions(spark.createDataFrame(rows, PURCHASE_ORDERS))
+    known = versions(_order(1, 1, 2), _order(2, 1, 3)).withColumn("is_new", F.lit(False))
+    new = versions(_order(1, 1, 9, "SUP-002"), _order(2, 1, 3), _order(3, 1, 3), _order(3, 1, 3)).withColumn("is_new", F.lit(True))
+    delta = incremental._delta(known.unionByName(new))
+    plan = delta._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join " not in plan and plan.count("RepartitionByExpression") == 1
+    assert {r["supplier_key"]: r["n_orders"] for r in delta.collect()} == {"SUP-001": 0, "SUP-002": 1}
+
+
 def test_order_changes_are_appended_and_survive_compaction(spark):
     run = new_run_dir(spark, "upserts")
     orders = spark.createDataFrame([_order(i, 1, 2) for i in range(1, 5)], PURCHASE_ORDERS)
