@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -67,3 +69,14 @@ def test_nothing_to_learn_from(spark):
     found = results(score(docs, fit(docs.limit(0), new_run_dir(spark, "model"))))
     assert found[1]["n_tokens"] == 3 and found[2]["n_tokens"] == 1 and found[1]["score"] == found[1]["base_score"] == 0
     assert score(spark.createDataFrame([], SCHEMA), fit(docs, new_run_dir(spark, "model"))).count() == 0
+
+
+def test_counting_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for top in disk.localDirs() for _, _, names in os.walk(top.getPath()) for name in names if name.startswith("shuffle_")}
+    docs, before = table(spark, documents(12, 120)), shuffled()
+    fit(docs, new_run_dir(spark, "model"))
+    for _ in range(20):  # files are removed in the background
+        if left := shuffled() - before:
+            time.sleep(0.5)
+    assert not left
